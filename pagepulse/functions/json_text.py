@@ -19,6 +19,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _is_json_text(text: str | None) -> bool:
@@ -31,7 +32,7 @@ def _is_json_text(text: str | None) -> bool:
     return True
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def is_json_text(texts: pd.Series) -> pd.Series:
     """True where the text is one JSON value."""
     return texts.map(_is_json_text).astype(bool)
