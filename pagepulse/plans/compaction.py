@@ -53,10 +53,10 @@ def compact_page_creates(log: DataFrame, path: str) -> DataFrame:
 def merge_new_batches(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
     """Upsert appended rows into the compacted table by store key, the last write winning.
 
-    Only the dates the new rows touch are read and rewritten. The merged
-    result is checkpointed to the shared checkpoint folder before it is
-    written, so the job never overwrites the files it is reading and a lost
-    executor does not recompute from a half-rewritten table. Merging the same
+    Only the dates the new rows touch are read and rewritten. The dynamic
+    partition overwrite writes to a staging folder and swaps the touched dates
+    in at job commit, so the job may read the dates it replaces, and a task
+    retried after a lost executor still reads the old files. Merging the same
     rows again changes nothing, since resolution keeps one of equal rows.
     """
     new_rows = with_event_date(new_rows.select(*PAGE_CREATES_COLUMNS))
@@ -66,5 +66,5 @@ def merge_new_batches(spark: SparkSession, path: str, new_rows: DataFrame) -> Da
         return read_compacted(spark, path)
     stored = read_compacted(spark, path).where(F.col("event_date").isin(dates))
     merged = latest_by_key(stored.unionByName(new_rows)).select(*PAGE_CREATES_COLUMNS, "event_date")
-    write_by_date(merged.checkpoint(eager=True), path)
+    write_by_date(merged, path)
     return read_compacted(spark, path)

@@ -1,22 +1,24 @@
 """The three stored report tables and the jobs that fill them.
 
-Layout, under one folder, one Parquet table each, partitioned by UTC day:
+Layout, under one folder, one Parquet table each, partitioned by UTC day
+(``day``, the day of ``hour_bucket`` or ``time_start``):
 
 * ``domain_hourly_stats``: ``hour_bucket, domain, page_count``.
 * ``bot_creation_stats``: ``time_start, time_end, domain, created_by_bots``.
 * ``top_users``: ``time_start, time_end, user_rank, user_id, user_name,
   page_count, page_titles``.
 
-Reports are aggregates (hours times sites, windows times twenty), so they
-stay small however large the fact table grows; a day partition holds one
-small file. A refresh owns a set of hours and windows and replaces them: the
-days it touches are rewritten from their other stored rows plus the new rows.
-The rewrite is checkpointed to the shared checkpoint folder first, so the job
-never overwrites files it is reading from. Each touched day also gets one
-marker row (null values) so that a day whose rows all went away is rewritten
-too; readers drop marker rows. Writes go hourly table, bot table, top-user
-table, so rows in the top-user table mark a complete window, and a failed
-write raises and fails the refresh.
+Reports are aggregates (hours times sites, windows times twenty), so they stay
+small however large the fact table grows, and a day holds one small file. A
+refresh owns a set of hours and windows and replaces them: each touched day is
+rewritten, in one dynamic partition overwrite per table, from its stored rows
+of other hours or windows plus the new rows. The overwrite writes to a staging
+folder and swaps the touched days in at job commit, so the job may read the
+days it replaces, and a retried task still finds the old files. Each touched
+day also gets one marker row (null values), so a day whose rows all went away
+is rewritten too; readers drop marker rows. Writes go hourly table, bot table,
+top-user table, so rows in the top-user table mark a complete window, and a
+failed write raises and fails the refresh.
 """
 
 from __future__ import annotations
@@ -102,22 +104,25 @@ class ReportStore:
         """Replace the ``owned`` keys of table ``name`` by ``rows``."""
         schema = SCHEMAS[name]
         keys = list(KEYS[name])
+        columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         day_of = F.to_date(F.col(keys[0]))
-        new = rows.withColumn("day", day_of).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         owned = owned.select(*keys).distinct()
         touched = owned.select(day_of.alias("day")).distinct()
-        kept = (
-            self._stored(name)
-            .join(touched, "day", "left_semi")
-            .where(F.col(VALUE_COLUMN[name]).isNotNull())
-            .join(owned, keys, "left_anti")
-        )
+        new = rows.withColumn("day", day_of).select(*columns)
         markers = touched.select(
             *[F.col("day") if f.name == "day" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
-        result = kept.unionByName(new).unionByName(markers).repartition("day").checkpoint(eager=True)
+        data = new.unionByName(markers)
+        if self._exists(name):
+            kept = (
+                self.read(name)
+                .join(F.broadcast(touched), "day", "left_semi")
+                .join(F.broadcast(owned), keys, "left_anti")
+            )
+            data = kept.select(*columns).unionByName(data)
         (
-            result.write.mode("overwrite")
+            data.repartition("day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.table_path(name))
@@ -211,15 +216,19 @@ def refresh_reports(store: ReportStore, resolved: DataFrame, as_of: str | dateti
         return False
     start, end = report_window(as_of)
     spark = resolved.sparkSession
-    window_rows = reports.window_rows(resolved, as_of)
-    hourly = reports.hourly_domain_counts(window_rows)
-    bots = reports.bot_creation_stats(resolved, as_of)
-    top = reports.top_users(resolved, as_of).withColumn(
-        "user_rank", F.row_number().over(Window.orderBy(*reports.rank_order()))
-    )
-    hours = spark.createDataFrame([(h,) for h in hours_between(start, end)], "hour_bucket timestamp")
-    windows = spark.createDataFrame([(start, end)], "time_start timestamp, time_end timestamp")
-    store.replace(hourly, bots, top, hours, windows)
+    # One resolved slice of the window feeds all three reports.
+    window_rows = reports.window_rows(resolved, as_of).persist()
+    try:
+        hourly = reports.hourly_domain_counts(window_rows)
+        bots = reports.bot_creation_stats(window_rows, as_of)
+        top = reports.top_users(window_rows, as_of).withColumn(
+            "user_rank", F.row_number().over(Window.orderBy(*reports.rank_order()))
+        )
+        hours = spark.createDataFrame([(h,) for h in hours_between(start, end)], "hour_bucket timestamp")
+        windows = spark.createDataFrame([(start, end)], "time_start timestamp, time_end timestamp")
+        store.replace(hourly, bots, top, hours, windows)
+    finally:
+        window_rows.unpersist()
     return True
 
 
@@ -240,10 +249,14 @@ def backfill_reports(store: ReportStore, resolved: DataFrame, first_as_of: str |
     rows = resolved.where(
         (F.col("event_hour") >= F.lit(first_start)) & (F.col("event_hour") < F.lit(last_end))
     )
-    hourly = reports.hourly_domain_counts(rows)
-    bots = windowed_bot_stats(rows, starts)
-    top = windowed_top_users(rows, starts)
-    store.replace(hourly, bots, top, hours, windows)
+    rows = rows.persist()
+    try:
+        hourly = reports.hourly_domain_counts(rows)
+        bots = windowed_bot_stats(rows, starts)
+        top = windowed_top_users(rows, starts)
+        store.replace(hourly, bots, top, hours, windows)
+    finally:
+        rows.unpersist()
 
 
 def executed_runs(runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
@@ -303,16 +316,19 @@ def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: in
         visible.drop("cutoff"),
         keys=("time_start", "time_end", "event_hour", "created_at", "page_id"),
         columns=["domain", "is_bot", "user_id", "user_name", "title"],
-    )
-    bots = reports.bot_counts(per_window, ["time_start", "time_end"])
-    top = _top_per_window(per_window)
-    store.replace(
-        hourly,
-        bots,
-        top,
-        last_per_hour.select(F.col("event_hour").alias("hour_bucket")),
-        last_per_window.select("time_start", "time_end"),
-    )
+    ).persist()
+    try:
+        bots = reports.bot_counts(per_window, ["time_start", "time_end"])
+        top = _top_per_window(per_window)
+        store.replace(
+            hourly,
+            bots,
+            top,
+            last_per_hour.select(F.col("event_hour").alias("hour_bucket")),
+            last_per_window.select("time_start", "time_end"),
+        )
+    finally:
+        per_window.unpersist()
 
 
 def _top_per_window(rows: DataFrame, k: int = reports.TOP_K) -> DataFrame:
