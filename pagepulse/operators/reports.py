@@ -124,3 +124,19 @@ def top_users(
         F.col("w.page_count").alias("page_count"),
         F.coalesce(ordered_titles(F.col("t.entries")), F.array().cast("array<string>")).alias("page_titles"),
     ).orderBy(*rank_order())
+
+
+def bot_share_by_hour(resolved: DataFrame) -> DataFrame:
+    """Per hour and site over all history: pages, bot-created pages and the bot share.
+
+    One map-side combined aggregate; ``bot_share`` is ``bot_count / page_count``.
+    """
+    counts = (
+        resolved.where(F.col("domain").isNotNull())
+        .groupBy(F.col("event_hour").alias("hour_bucket"), "domain")
+        .agg(
+            F.count(F.lit(1)).alias("page_count"),
+            F.count(F.when(F.col("is_bot"), F.lit(1))).alias("bot_count"),
+        )
+    )
+    return counts.withColumn("bot_share", F.col("bot_count") / F.col("page_count"))

@@ -6,9 +6,11 @@ log). Compaction does it once and writes the result partitioned by
 need no resolution, and a date predicate prunes partitions. New micro-batches
 are merged in by key, rewriting only the dates they touch.
 
-Files are laid out by a range partitioning on ``(event_date, created_at)``:
-each task writes one slice of time, so files do not multiply with tasks times
-dates, and row-group statistics on ``created_at`` are tight for range scans.
+Files are laid out with a ``rebalance`` on ``event_date``: adaptive execution
+splits large dates and merges small ones into partitions of the advisory size,
+so each task writes one date and files neither multiply with tasks times dates
+nor grow with a busy day. Rows are sorted by time within each file, so
+row-group statistics on ``created_at`` serve time-range scans.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 def write_by_date(rows: DataFrame, path: str) -> None:
     """Replace the date partitions present in ``rows`` (dynamic partition overwrite)."""
-    laid_out = rows.repartitionByRange("event_date", "created_at").sortWithinPartitions("event_date", "created_at", "page_id")
+    laid_out = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "created_at", "page_id")
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -106,3 +106,10 @@ def answer_top_users_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_top_users(
         table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "user_name", "title"])
     )
+
+
+def answer_pages_by_user_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged pages-by-user request answered in one job."""
+    return requests.answer_pages_by_user(
+        table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "title", "domain"])
+    )

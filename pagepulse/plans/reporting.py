@@ -161,3 +161,8 @@ def late_rows_unreported(spark: SparkSession, folder: str) -> DataFrame:
     return report_store.late_rows_unreported(
         resolved_pages(spark, folder, ["domain", "ingested_at"]), table(spark, folder, "refresh_runs")
     )
+
+
+def bot_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages, bot-created pages and bot share per site for every hour of history."""
+    return reports.bot_share_by_hour(resolved_pages(spark, folder, ["domain", "is_bot"]))
