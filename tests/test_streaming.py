@@ -24,3 +24,45 @@ def test_stream_feed_decode_equals_batch(spark, sf001, scratch):
     streamed = streams.stream_feed_decode(spark, sf001, run_dir=scratch)
     batch = ingest.feed_decode(spark, sf001)
     assert multiset(streamed.columns, [tuple(r) for r in streamed.collect()]) == multiset(batch.columns, [tuple(r) for r in batch.collect()])
+
+
+class FailingOnce(Exception):
+    pass
+
+
+def test_failed_write_fails_the_batch_and_a_restart_writes_it_again(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from pagepulse.operators.resolve import latest_by_key
+    from pagepulse.streaming import ingest as stream_ingest
+    from tests import edge_feed
+
+    landing = f"{scratch}/landing"
+    edge_feed.topic_messages(spark).drop("batch").write.parquet(landing)
+    table, rejects, checkpoint = f"{scratch}/table", f"{scratch}/rejects", f"{scratch}/checkpoint"
+
+    class BrokenSink(stream_ingest.IngestSink):
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch, batch_id)
+            raise FailingOnce("the store went away after the rows were written")
+
+    source = stream_ingest.read_messages(spark, fmt="parquet", path=landing)
+    query = stream_ingest.start_ingest(source, BrokenSink(table=table, rejects=rejects), checkpoint, available_now=True)
+    try:
+        query.awaitTermination()
+        raised = False
+    except StreamingQueryException:
+        raised = True
+    assert raised
+
+    source = stream_ingest.read_messages(spark, fmt="parquet", path=landing)
+    stream_ingest.start_ingest(
+        source, stream_ingest.IngestSink(table=table, rejects=rejects), checkpoint, available_now=True
+    ).awaitTermination()
+
+    stored = stream_ingest.read_ingested(spark, table)
+    assert stored.count() == 2 * 10  # the retried batch appended its rows again
+    resolved = latest_by_key(stored.drop("event_date"))
+    # e07 and e08 share a key and arrive in one micro-batch: the greater event id wins.
+    assert sorted(r.event_id for r in resolved.collect()) == ["e01", "e02", "e03", "e04", "e06", "e08", "e09", "e10"]
+    assert spark.read.parquet(rejects).count() == 2  # e05 and e11, once each
