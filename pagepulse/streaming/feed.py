@@ -8,10 +8,11 @@ restart from the checkpoint neither loses nor repeats a line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.sources.feed import decode_feed
+from pagepulse.sources.feed import decode_feed, payload_messages
 
 FEED_SCHEMA = T.StructType(
     [
@@ -39,3 +40,32 @@ def start_feed_decode(lines: DataFrame, out: str, checkpoint: str, available_now
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def start_feed_relay(
+    lines: DataFrame,
+    checkpoint: str,
+    fmt: str = "kafka",
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    available_now: bool = False,
+    trigger: str = "10 seconds",
+) -> StreamingQuery:
+    """Relay arriving feed lines to the topic: one unkeyed UTF-8 JSON message per valid payload.
+
+    For Kafka every send waits for all in-sync replicas and is retried up to
+    five times; ``options`` names the servers and the topic. Any other format
+    is a folder sink at ``path`` that keeps ``line_id`` next to the message.
+    """
+    messages = payload_messages(decode_feed(lines))
+    if fmt == "kafka":
+        opts = {"kafka.acks": "all", "kafka.retries": "5"}
+        opts.update(options or {})
+        writer = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")).writeStream.format(
+            "kafka"
+        ).options(**opts)
+    else:
+        writer = messages.writeStream.format(fmt).options(**(options or {})).option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

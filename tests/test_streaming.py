@@ -66,3 +66,15 @@ def test_failed_write_fails_the_batch_and_a_restart_writes_it_again(spark, scrat
     # e07 and e08 share a key and arrive in one micro-batch: the greater event id wins.
     assert sorted(r.event_id for r in resolved.collect()) == ["e01", "e02", "e03", "e04", "e06", "e08", "e09", "e10"]
     assert spark.read.parquet(rejects).count() == 2  # e05 and e11, once each
+
+
+def test_streamed_relay_equals_batch_relay(spark, sf001, scratch):
+    from pagepulse.streaming import feed as feed_stream
+
+    lines = feed_stream.read_feed_lines(spark, sf001, options={"pathGlobFilter": "feed_lines.parquet"})
+    feed_stream.start_feed_relay(
+        lines, f"{scratch}/checkpoint", fmt="parquet", path=f"{scratch}/messages", available_now=True
+    ).awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/messages").select("line_id", "msg_value")
+    batch = ingest.feed_relay(spark, sf001, sink_path=f"{scratch}/batch")
+    assert multiset(streamed.columns, [tuple(r) for r in streamed.collect()]) == multiset(batch.columns, [tuple(r) for r in batch.collect()])
