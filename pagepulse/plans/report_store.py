@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 from pagepulse.functions.time import REPORT_HOURS, hours_between, report_window, report_window_end, report_window_start, ts
 from pagepulse.operators import reports
 from pagepulse.operators.resolve import latest_by_key
+from pagepulse.schemas import STORE_KEY
+
+STORE_KEY_COLUMNS = list(STORE_KEY)
 from pagepulse.operators.rolling import window_hours, window_starts, windowed_bot_stats, windowed_top_users
 
 HOURLY = "domain_hourly_stats"
@@ -292,34 +295,43 @@ def executed_runs(runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS)
     ).select("run_id", "kind", "started_at", "time_start", "time_end")
 
 
-def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: int = REPORT_HOURS) -> None:
+def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: int = REPORT_HOURS, k: int = reports.TOP_K) -> None:
     """The stored state after the run log's runs, each run seeing the rows that had arrived by its start.
 
     Runs write in start order and replace what they cover, so each hour ends
     with the counts of the last executed run covering it, and each window with
-    the reports of the last executed run for it. Those last runs are found on
-    the (small) run log; rows are then cut at the run's start, resolved and
-    aggregated for all hours and windows in one job. A window's rows fan out
-    to at most ``hours`` windows.
+    the reports of the last executed run for it; the start of that run is the
+    hour's or window's *cutoff*. Those cutoffs come from the small run log.
+
+    Hours: rows are cut at their hour's cutoff, resolved and counted.
+
+    Windows: an hour lies in at most ``hours`` windows, so it has at most that
+    many window cutoffs. Each row gets the index of the first of its hour's
+    cutoffs that it arrived by, and one pass over each store key (a running
+    maximum in arrival-index order) gives the key's winning row from each
+    index on: a *segment*. Segments are counted per hour, and each window sums
+    the segments visible at its own cutoff. Only those counts fan out to the
+    windows; raw rows are read once, and titles are fetched only for the
+    winners.
     """
+    # The cutoffs are small (one row per hour or window of the run log) and
+    # feed every write below, so they are computed once.
     executed = executed_runs(runs, pages, hours)
     covered = window_hours(executed.select("time_start", "started_at"), hours)
-    last_per_hour = covered.groupBy("event_hour").agg(F.max("started_at").alias("cutoff"))
-    last_per_window = executed.groupBy("time_start", "time_end").agg(F.max("started_at").alias("cutoff"))
+    last_per_hour = covered.groupBy("event_hour").agg(F.max("started_at").alias("cutoff")).persist()
+    last_per_window = executed.groupBy("time_start", "time_end").agg(F.max("started_at").alias("cutoff")).persist()
+    window_cuts = _window_cut_index(last_per_window, hours).persist()
+    small = [last_per_hour, last_per_window, window_cuts]
 
     hour_rows = pages.join(last_per_hour, "event_hour").where(F.col("ingested_at") <= F.col("cutoff"))
     hourly = reports.hourly_domain_counts(latest_by_key(hour_rows.drop("cutoff"), columns=["domain"]))
 
-    window_hour_cutoffs = window_hours(last_per_window.select("time_start", "cutoff"), hours)
-    visible = pages.join(window_hour_cutoffs, "event_hour").where(F.col("ingested_at") <= F.col("cutoff"))
-    per_window = latest_by_key(
-        visible.drop("cutoff"),
-        keys=("time_start", "time_end", "event_hour", "created_at", "page_id"),
-        columns=["domain", "is_bot", "user_id", "user_name", "title"],
-    ).persist()
+    segments = window_segments(pages, last_per_window, hours).persist()
     try:
-        bots = reports.bot_counts(per_window, ["time_start", "time_end"])
-        top = _top_per_window(per_window)
+        bots = _windowed_sum(
+            segments.where(F.col("is_bot") & F.col("domain").isNotNull()), window_cuts, ["domain"]
+        ).withColumnRenamed("n", "created_by_bots")
+        top = _segment_top_users(segments, window_cuts, k)
         store.replace(
             hourly,
             bots,
@@ -328,18 +340,44 @@ def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: in
             last_per_window.select("time_start", "time_end"),
         )
     finally:
-        per_window.unpersist()
+        for df in [segments, *small]:
+            df.unpersist()
+
+
+def _visible(segments: DataFrame, window_cuts: DataFrame, on: list) -> DataFrame:
+    cond = (F.col("from_index") <= F.col("cut_index")) & (F.col("cut_index") < F.col("to_index"))
+    return segments.join(window_cuts, on).where(cond)
+
+
+def _windowed_sum(segments: DataFrame, window_cuts: DataFrame, group: list[str]) -> DataFrame:
+    """Segments counted per hour and index range first, then summed per window: ``(time_start, time_end, *group, n)``."""
+    parts = segments.groupBy("event_hour", "from_index", "to_index", *group).agg(F.count(F.lit(1)).alias("parts"))
+    return (
+        _visible(parts, window_cuts, ["event_hour"])
+        .groupBy("time_start", "time_end", *group)
+        .agg(F.sum("parts").alias("n"))
+    )
 
 
-def _top_per_window(rows: DataFrame, k: int = reports.TOP_K) -> DataFrame:
-    """Top ``k`` groups per ``(time_start, time_end)`` of rows already tagged with their window."""
-    counts = rows.groupBy("time_start", "time_end", "user_id", "user_name").agg(F.count(F.lit(1)).alias("page_count"))
+def _segment_top_users(segments: DataFrame, window_cuts: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` creators per window from segments; titles only for the winners' segments."""
+    counts = _windowed_sum(segments, window_cuts, ["user_id", "user_name"]).withColumnRenamed("n", "page_count")
     w = Window.partitionBy("time_start", "time_end").orderBy(*reports.rank_order())
     winners = counts.withColumn("user_rank", F.row_number().over(w)).where(F.col("user_rank") <= k)
-    titled = reports.semi_join_groups(rows.where(F.col("title").isNotNull()), winners, ("time_start", "time_end"))
-    titles = titled.groupBy("time_start", "time_end", "user_id", "user_name").agg(
-        F.collect_list(reports.title_entry()).alias("entries")
+    # At most k winners per window, each over the window's hours.
+    winner_cuts = winners.select("time_start", "time_end", "user_id", "user_name").join(window_cuts, ["time_start", "time_end"])
+    titled = (
+        segments.where(F.col("title").isNotNull())
+        .alias("s")
+        .join(winner_cuts.alias("g"), reports.same_group("s", "g", ("event_hour",)))
+        .where((F.col("s.from_index") <= F.col("g.cut_index")) & (F.col("g.cut_index") < F.col("s.to_index")))
     )
+    titles = titled.groupBy(
+        F.col("g.time_start").alias("time_start"),
+        F.col("g.time_end").alias("time_end"),
+        F.col("g.user_id").alias("user_id"),
+        F.col("g.user_name").alias("user_name"),
+    ).agg(F.collect_list(F.struct(F.col("s.created_at"), F.col("s.page_id"), F.col("s.title"))).alias("entries"))
     out = winners.alias("w").join(titles.alias("t"), reports.same_group("w", "t", ("time_start", "time_end")), "left")
     return out.select(
         F.col("w.time_start").alias("time_start"),
@@ -352,6 +390,76 @@ def _top_per_window(rows: DataFrame, k: int = reports.TOP_K) -> DataFrame:
     )
 
 
+def _hour_cutoffs(last_per_window: DataFrame, hours: int) -> DataFrame:
+    """``(event_hour, cutoffs)``: the sorted distinct cutoffs of the windows covering each hour."""
+    return (
+        window_hours(last_per_window.select("time_start", "cutoff"), hours)
+        .groupBy("event_hour")
+        .agg(F.array_sort(F.collect_set("cutoff")).alias("cutoffs"))
+    )
+
+
+def _window_cut_index(last_per_window: DataFrame, hours: int) -> DataFrame:
+    """``(time_start, time_end, event_hour, cut_index)``: a window's cutoff as an index into its hour's cutoffs."""
+    per_hour = _hour_cutoffs(last_per_window, hours)
+    return (
+        window_hours(last_per_window.select("time_start", "cutoff"), hours)
+        .join(per_hour, "event_hour")
+        .select("time_start", "time_end", "event_hour", F.array_position("cutoffs", F.col("cutoff")).alias("cut_index"))
+    )
+
+
+def window_segments(pages: DataFrame, last_per_window: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
+    """Per store key, its winning row from each arrival index on, with ``from_index`` and ``to_index``.
+
+    Arrival index ``i`` (1-based) means the row arrived by the ``i``-th cutoff
+    of its hour; rows that arrived after every cutoff are never visible.
+    """
+    cutoffs = _hour_cutoffs(last_per_window, hours)
+    indexed = pages.join(cutoffs, "event_hour").select(
+        *STORE_KEY_COLUMNS,
+        "ingest_batch",
+        "event_id",
+        "domain",
+        "is_bot",
+        "user_id",
+        "user_name",
+        "title",
+        F.array_position("cutoffs", F.array_min(F.filter("cutoffs", lambda c: c >= F.col("ingested_at")))).alias("idx"),
+        (F.size("cutoffs") + 1).alias("end_index"),
+    ).where(F.col("idx") > 0)
+    # Same order as key resolution: batch, then event id with null lowest, then content.
+    rank = F.struct(
+        F.col("ingest_batch"),
+        F.col("event_id").isNotNull().alias("has_id"),
+        F.col("event_id"),
+        F.col("domain"),
+        F.col("is_bot"),
+        F.col("user_id"),
+        F.col("user_name"),
+        F.col("title"),
+    )
+    by_arrival = Window.partitionBy(*STORE_KEY_COLUMNS).orderBy("idx")
+    running = indexed.select(
+        *STORE_KEY_COLUMNS,
+        "idx",
+        "end_index",
+        F.max(rank).over(by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("w"),
+        F.lead("idx").over(by_arrival).alias("next_idx"),
+    )
+    last_of_index = running.where(F.col("next_idx").isNull() | (F.col("next_idx") != F.col("idx")))
+    return last_of_index.select(
+        *STORE_KEY_COLUMNS,
+        F.col("idx").alias("from_index"),
+        F.coalesce("next_idx", "end_index").alias("to_index"),
+        F.col("w.domain").alias("domain"),
+        F.col("w.is_bot").alias("is_bot"),
+        F.col("w.user_id").alias("user_id"),
+        F.col("w.user_name").alias("user_name"),
+        F.col("w.title").alias("title"),
+    )
+
+
 def late_rows_unreported(resolved: DataFrame, runs: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
     """Resolved rows that arrived after the last ok run covering their hour (or whose hour no ok run covers)."""
     ok = runs.where(F.col("status") == "ok").select(
