@@ -39,11 +39,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
-    existing = SparkSession.getActiveSession()
-    if existing is None and not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagepulse-ckpt-", dir="/tmp"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs write under the configured shared folder; pick one only when none is set.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagepulse-ckpt-", dir="/tmp"))
     yield session
     session.stop()
 
