@@ -105,3 +105,22 @@ def latest_matching(
     candidates = df.where(predicate).select(*keys).distinct()
     scoped = df.join(candidates, keys, "left_semi")
     return latest_by_key(scoped, keys, columns).where(predicate)
+
+
+def latest_for_keys(
+    df: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str] = STORE_KEY,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Resolved rows restricted to ``wanted`` values of some key columns (such as hours or page ids).
+
+    Every row of a store key shares its key columns, so cutting the log to
+    the wanted values before resolving is exact, and only those rows are
+    shuffled. ``wanted`` is small (distinct hours or ids); adaptive execution
+    broadcasts it when it measures small.
+    """
+    on = [c for c in wanted.columns]
+    if not set(on) <= set(keys):
+        raise ValueError(f"{on} are not all store key columns")
+    return latest_by_key(df.join(wanted.distinct(), on, "left_semi"), keys, columns)

@@ -82,29 +82,37 @@ def answer_domain_count_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_domain_counts(table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["domain"]))
 
 
+def _requests_and_pages(spark: SparkSession, folder: str):
+    return table(spark, folder, "api_requests"), page_log(spark, folder)
+
+
 def answer_page_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged page request answered in one job."""
-    return requests.answer_pages(
-        table(spark, folder, "api_requests"), resolved_pages(spark, folder, list(lookups.PAGE_DETAIL_COLUMNS))
-    )
+    """Every logged page request answered in one job; only the requested page ids are resolved."""
+    reqs, log = _requests_and_pages(spark, folder)
+    resolved = resolve.latest_for_keys(log, requests.requested_pages(reqs), columns=list(lookups.PAGE_DETAIL_COLUMNS))
+    return requests.answer_pages(reqs, resolved)
 
 
 def answer_hourly_stats_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged hourly-stats request answered in one job."""
-    return requests.answer_hourly_stats(table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["domain"]))
+    """Every logged hourly-stats request answered in one job; only the requested hours are resolved."""
+    reqs, log = _requests_and_pages(spark, folder)
+    hours = requests.requested_hours(reqs, requests.HOURLY_STATS)
+    return requests.answer_hourly_stats(reqs, resolve.latest_for_keys(log, hours, columns=["domain"]))
 
 
 def answer_bot_stats_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged bot-stats request answered in one job."""
-    return requests.answer_bot_stats(
-        table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["domain", "is_bot"])
-    )
+    """Every logged bot-stats request answered in one job; only the requested hours are resolved."""
+    reqs, log = _requests_and_pages(spark, folder)
+    hours = requests.requested_hours(reqs, requests.BOT_STATS)
+    return requests.answer_bot_stats(reqs, resolve.latest_for_keys(log, hours, columns=["domain", "is_bot"]))
 
 
 def answer_top_users_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged top-users request answered in one job."""
+    """Every logged top-users request answered in one job; only the requested hours are resolved."""
+    reqs, log = _requests_and_pages(spark, folder)
+    hours = requests.requested_hours(reqs, requests.TOP_USERS)
     return requests.answer_top_users(
-        table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "user_name", "title"])
+        reqs, resolve.latest_for_keys(log, hours, columns=["user_id", "user_name", "title"])
     )
 
 

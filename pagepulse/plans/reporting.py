@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.time import report_window_end, report_window_start
-from pagepulse.operators import reports, responses, rolling
+from pagepulse.operators import reports, resolve, responses, rolling
 from pagepulse.plans import report_store
 from pagepulse.plans.common import (
     AS_OF,
@@ -96,12 +96,14 @@ def report_exists(spark: SparkSession, folder: str, store_path: str | None = Non
     """Store the windows of every ok hourly run, then probe every run's window."""
     runs = table(spark, folder, "refresh_runs")
     store = ReportStore(spark, store_path or work_dir(spark, "reports"))
-    resolved = resolved_pages(spark, folder, REPORT_COLUMNS)
-    # All rows are visible to every run here, so the windows can be stored in one job.
+    # All rows are visible to every run here, so the windows can be stored in one job,
+    # from the rows of the hours the runs cover.
     starts = _ok_hourly_runs(runs).select(report_window_start(F.col("as_of")).alias("time_start")).distinct()
     windows = rolling.window_hours(starts).select("time_start", "time_end").distinct()
     covered = rolling.window_hours(starts).select(F.col("event_hour").alias("hour_bucket")).distinct()
-    rows = resolved.join(covered.withColumnRenamed("hour_bucket", "event_hour"), "event_hour", "left_semi")
+    rows = resolve.latest_for_keys(
+        page_log(spark, folder), covered.withColumnRenamed("hour_bucket", "event_hour"), columns=REPORT_COLUMNS
+    )
     store.replace(
         reports.hourly_domain_counts(rows),
         rolling.windowed_bot_stats(rows, starts),
