@@ -103,7 +103,7 @@ def latest_matching(
     """
     keys = list(keys)
     candidates = df.where(predicate).select(*keys).distinct()
-    scoped = df.join(candidates, keys, "left_semi")
+    scoped = df.join(candidates, keys, "left_semi").select(*df.columns)
     return latest_by_key(scoped, keys, columns).where(predicate)
 
 
@@ -123,4 +123,5 @@ def latest_for_keys(
     on = [c for c in wanted.columns]
     if not set(on) <= set(keys):
         raise ValueError(f"{on} are not all store key columns")
-    return latest_by_key(df.join(wanted.distinct(), on, "left_semi"), keys, columns)
+    scoped = df.join(wanted.distinct(), on, "left_semi").select(*df.columns)
+    return latest_by_key(scoped, keys, columns)
