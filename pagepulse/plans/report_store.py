@@ -235,6 +235,27 @@ def refresh_reports(store: ReportStore, resolved: DataFrame, as_of: str | dateti
     return True
 
 
+def refresh_windows(store: ReportStore, resolved: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> None:
+    """The report job for many windows at once, every window seeing all of ``resolved``.
+
+    ``starts`` holds the window starts (``time_start``). The store's hourly
+    table gets every hour some window covers. The resolved rows of those hours
+    are cached once and feed all three tables.
+    """
+    starts = starts.select("time_start").distinct()
+    covered = window_hours(starts, hours)
+    windows = covered.select("time_start", "time_end").distinct()
+    owned_hours = covered.select(F.col("event_hour").alias("hour_bucket")).distinct()
+    rows = resolved.join(covered.select("event_hour").distinct(), "event_hour", "left_semi").persist()
+    try:
+        hourly = reports.hourly_domain_counts(rows)
+        bots = windowed_bot_stats(rows, starts, hours)
+        top = windowed_top_users(rows, starts, hours=hours)
+        store.replace(hourly, bots, top, owned_hours, windows)
+    finally:
+        rows.unpersist()
+
+
 def backfill_reports(store: ReportStore, resolved: DataFrame, first_as_of: str | datetime, last_as_of: str | datetime) -> None:
     """The report job at every hour from ``first_as_of`` to ``last_as_of``, as one job.
 
@@ -243,23 +264,8 @@ def backfill_reports(store: ReportStore, resolved: DataFrame, first_as_of: str |
     any window covers.
     """
     first_start, _ = report_window(first_as_of)
-    last_start, last_end = report_window(last_as_of)
-    starts = window_starts(resolved.sparkSession, first_start, last_start)
-    hours = window_starts(resolved.sparkSession, first_start, last_end - timedelta(hours=1)).withColumnRenamed(
-        "time_start", "hour_bucket"
-    )
-    windows = window_hours(starts).select("time_start", "time_end").distinct()
-    rows = resolved.where(
-        (F.col("event_hour") >= F.lit(first_start)) & (F.col("event_hour") < F.lit(last_end))
-    )
-    rows = rows.persist()
-    try:
-        hourly = reports.hourly_domain_counts(rows)
-        bots = windowed_bot_stats(rows, starts)
-        top = windowed_top_users(rows, starts)
-        store.replace(hourly, bots, top, hours, windows)
-    finally:
-        rows.unpersist()
+    last_start, _ = report_window(last_as_of)
+    refresh_windows(store, resolved, window_starts(resolved.sparkSession, first_start, last_start))
 
 
 def executed_runs(runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:

@@ -99,18 +99,9 @@ def report_exists(spark: SparkSession, folder: str, store_path: str | None = Non
     # All rows are visible to every run here, so the windows can be stored in one job,
     # from the rows of the hours the runs cover.
     starts = _ok_hourly_runs(runs).select(report_window_start(F.col("as_of")).alias("time_start")).distinct()
-    windows = rolling.window_hours(starts).select("time_start", "time_end").distinct()
-    covered = rolling.window_hours(starts).select(F.col("event_hour").alias("hour_bucket")).distinct()
-    rows = resolve.latest_for_keys(
-        page_log(spark, folder), covered.withColumnRenamed("hour_bucket", "event_hour"), columns=REPORT_COLUMNS
-    )
-    store.replace(
-        reports.hourly_domain_counts(rows),
-        rolling.windowed_bot_stats(rows, starts),
-        rolling.windowed_top_users(rows, starts),
-        covered,
-        windows,
-    )
+    covered = rolling.window_hours(starts).select("event_hour").distinct()
+    rows = resolve.latest_for_keys(page_log(spark, folder), covered, columns=REPORT_COLUMNS)
+    report_store.refresh_windows(store, rows, starts)
     probes = runs.select(
         "run_id",
         report_window_start(F.col("as_of")).alias("time_start"),
