@@ -78,3 +78,29 @@ def test_streamed_relay_equals_batch_relay(spark, sf001, scratch):
     streamed = spark.read.parquet(f"{scratch}/messages").select("line_id", "msg_value")
     batch = ingest.feed_relay(spark, sf001, sink_path=f"{scratch}/batch")
     assert multiset(streamed.columns, [tuple(r) for r in streamed.collect()]) == multiset(batch.columns, [tuple(r) for r in batch.collect()])
+
+
+def test_streamed_hourly_counts_survive_a_restart_with_replayed_records(spark, scratch):
+    from pagepulse.streaming import hourly
+    from pagepulse.streaming import ingest as stream_ingest
+    from tests import edge_feed
+
+    landing = f"{scratch}/landing"
+    messages = edge_feed.topic_messages(spark).drop("batch")
+    messages.write.parquet(f"{landing}/part=1")
+    out, checkpoint = f"{scratch}/counts", f"{scratch}/checkpoint"
+
+    def run():
+        source = stream_ingest.read_messages(spark, fmt="parquet", path=f"{landing}/*")
+        hourly.start_hourly_counts(source, out, checkpoint, available_now=True).awaitTermination()
+        return sorted((r.window_start.strftime("%H:%M"), r.domain, r.page_count) for r in spark.read.parquet(out).collect())
+
+    first = run()
+    messages.write.parquet(f"{landing}/part=2")  # every record again, as a replay
+    assert run() == first
+    a, b = edge_feed.A, edge_feed.B
+    # e07 and e08 differ in site, so both count; e04's replay counts once.
+    assert first == [
+        ("10:00", a, 1), ("11:00", a, 1), ("11:00", b, 1), ("13:00", a, 1), ("13:00", b, 1),
+        ("14:00", a, 1), ("14:00", b, 1), ("16:00", b, 1), ("17:00", a, 1),
+    ]
