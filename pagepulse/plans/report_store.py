@@ -246,7 +246,8 @@ def refresh_windows(store: ReportStore, resolved: DataFrame, starts: DataFrame,
     covered = window_hours(starts, hours)
     windows = covered.select("time_start", "time_end").distinct()
     owned_hours = covered.select(F.col("event_hour").alias("hour_bucket")).distinct()
-    rows = resolved.join(covered.select("event_hour").distinct(), "event_hour", "left_semi").persist()
+    rows = resolved.join(covered.select("event_hour").distinct(), "event_hour", "left_semi").select(*resolved.columns)
+    rows = rows.persist()
     try:
         hourly = reports.hourly_domain_counts(rows)
         bots = windowed_bot_stats(rows, starts, hours)
