@@ -121,3 +121,10 @@ def answer_pages_by_user_requests(spark: SparkSession, folder: str) -> DataFrame
     return requests.answer_pages_by_user(
         table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "title", "domain"])
     )
+
+
+def answer_active_users_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged active-users request answered in one job."""
+    return requests.answer_active_users(
+        table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "user_name"])
+    )

@@ -97,3 +97,34 @@ def test_selective_lookup_equals_full_resolution(log, resolved):
     direct = sorted(r.page_id for r in resolved.where("user_id = 9").collect())
     scoped = sorted(r.page_id for r in lookups.pages_by_user(log, 9).collect())
     assert direct == scoped == [2, 6, 8]
+
+
+def test_batch_active_users_equal_one_lookup_per_request(spark, log, resolved):
+    from pagepulse.operators.requests import ACTIVE_USERS, answer_active_users
+
+    ranges = [
+        ("2025-01-02 11:00:00", "2025-01-02 17:00:00"),  # on the hour at both ends
+        ("2025-01-02 11:10:00", "2025-01-02 11:40:00"),  # inside one hour
+        ("2025-01-02 10:59:59", "2025-01-02 14:00:00"),  # partial hours at both ends
+        ("2025-01-02 13:00:00", "2025-01-02 13:59:59.999999"),  # exactly one whole hour
+        ("2025-01-02 17:00:00", "2025-01-02 11:00:00"),  # start after end
+        ("2024-12-01 00:00:00", "2025-02-01 00:00:00"),  # far wider than the data
+        (None, "2025-01-02 12:00:00"),  # missing bound
+    ]
+    rows = [
+        (i, datetime(2025, 1, 3), ACTIVE_USERS, None, None, None, s and datetime.fromisoformat(s), e and datetime.fromisoformat(e))
+        for i, (s, e) in enumerate(ranges)
+    ]
+    requests = spark.createDataFrame(
+        rows,
+        "request_id bigint, requested_at timestamp, endpoint string, user_id bigint, domain string, page_id bigint, "
+        "start_time timestamp, end_time timestamp",
+    )
+    got = {}
+    for r in answer_active_users(requests, resolved).collect():
+        got.setdefault(r.request_id, set()).add((r.user_id, r.user_name, r.page_count))
+    for i, (s, e) in enumerate(ranges):
+        want = set() if s is None else {
+            (r.user_id, r.user_name, r.page_count) for r in lookups.active_users(log, s, e).collect()
+        }
+        assert got.get(i, set()) == want, (s, e)
