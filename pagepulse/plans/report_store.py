@@ -476,3 +476,41 @@ def late_rows_unreported(resolved: DataFrame, runs: DataFrame, hours: int = REPO
     rows = resolved.where(F.col("domain").isNotNull()).join(last, "event_hour", "left")
     late = rows.where(F.col("last_run_started").isNull() | (F.col("ingested_at") > F.col("last_run_started")))
     return late.select("event_hour", "created_at", "page_id", "domain", "ingested_at", "last_run_started")
+
+
+def report_age_at_request(requests: DataFrame, runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
+    """Per logged bot-stats or top-users request: the stored window it was served, and how old its data was.
+
+    The service reads the window of the request time from the store. What it
+    finds is the window as the last executed run for it left it, among runs
+    that had finished by the request. That run saw the rows that had arrived by
+    its start, so the data's age is the request time minus that start. Requests
+    that came before any such run were served an empty window (null run).
+    """
+    window_endpoints = ["/category-a/bot-creation-stats", "/category-a/top-users"]
+    reqs = requests.where(F.col("endpoint").isin(window_endpoints)).select(
+        "request_id",
+        "endpoint",
+        "requested_at",
+        report_window_start(F.col("requested_at"), hours).alias("time_start"),
+        report_window_end(F.col("requested_at")).alias("time_end"),
+    )
+    finished = runs.where(F.col("status") == "ok").select("run_id", "finished_at")
+    served = executed_runs(runs, pages, hours).join(finished, "run_id")
+    # The run log is small (one row per run), so adaptive execution broadcasts it.
+    candidates = reqs.join(served, ["time_start", "time_end"]).where(F.col("finished_at") <= F.col("requested_at"))
+    latest = Window.partitionBy("request_id").orderBy(F.col("started_at").desc(), F.col("run_id").desc())
+    picked = (
+        candidates.withColumn("_pick", F.row_number().over(latest))
+        .where(F.col("_pick") == 1)
+        .select("request_id", "run_id", "started_at")
+    )
+    return reqs.join(picked, "request_id", "left").select(
+        "request_id",
+        "endpoint",
+        "time_start",
+        "time_end",
+        F.col("run_id").alias("served_run_id"),
+        F.col("started_at").alias("served_started_at"),
+        (F.unix_micros("requested_at") - F.unix_micros("started_at")).alias("age_micros"),
+    )

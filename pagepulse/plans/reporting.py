@@ -159,3 +159,10 @@ def late_rows_unreported(spark: SparkSession, folder: str) -> DataFrame:
 def bot_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Pages, bot-created pages and bot share per site for every hour of history."""
     return reports.bot_share_by_hour(resolved_pages(spark, folder, ["domain", "is_bot"]))
+
+
+def report_age_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged bot-stats or top-users request: the stored window it was served and the age of its data."""
+    return report_store.report_age_at_request(
+        table(spark, folder, "api_requests"), table(spark, folder, "refresh_runs"), page_log(spark, folder)
+    )
