@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.operators import lookups, requests, resolve, responses
 from pagepulse.plans.common import (
@@ -125,6 +126,11 @@ def answer_pages_by_user_requests(spark: SparkSession, folder: str) -> DataFrame
 
 def answer_active_users_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged active-users request answered in one job."""
+    log = page_log(spark, folder)
+    # Every store key keeps its hour, so the log's hour span is the resolved table's (one column scan).
+    span = log.agg(F.min("event_hour"), F.max("event_hour")).first()
     return requests.answer_active_users(
-        table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "user_name"])
+        table(spark, folder, "api_requests"),
+        resolved_pages(spark, folder, ["user_id", "user_name"]),
+        hour_span=(span[0], span[1]),
     )
