@@ -36,6 +36,7 @@ def hourly_domain_counts(resolved: DataFrame) -> DataFrame:
 
 
 def window_rows(resolved: DataFrame, as_of: str | datetime, hours: int = REPORT_HOURS, lag_hours: int = LAG_HOURS) -> DataFrame:
+    """The rows of the report window of ``as_of``: ``H - lag - hours <= event_hour < H - lag``."""
     start, end = report_window(as_of, hours, lag_hours)
     return resolved.where(in_half_open(F.col("event_hour"), start, end))
 
