@@ -56,3 +56,33 @@ def test_feed_to_page_rows_parses_and_filters(spark):
     assert sorted(r.event_id for r in rows) == sorted(
         e[1] for e in edge_feed.EVENTS if e[1] not in ("e05", "e11")
     )
+
+
+def test_decode_equals_a_standard_json_reader_on_mutated_feed_lines(spark, data_dir):
+    """Real feed lines plus mutated copies, decoded by Spark and by Python's JSON reader."""
+    import random
+
+    from pagepulse.sources.tables import read_table
+
+    lines = [r.line for r in read_table(spark, f"{data_dir}/sf0.001", "feed_lines").collect()]
+    rng = random.Random(7)
+    mutated = []
+    for line in lines:
+        mutated.append(line)
+        if line.startswith("data: "):
+            mutated.append(line + " x")  # trailing text
+            mutated.append(line[: rng.randrange(6, len(line))])  # truncated
+            mutated.append("data:" + line[6:])  # no space
+            mutated.append(line[:6] + "  " + line[6:] + " \t")  # surrounding white space
+    mutated += ["data: NaN", "data: -Infinity", "data: [1, NaN]", "data: nan", "data: {} {}"]
+
+    def standard(payload):
+        try:
+            json.loads(payload)
+            return True
+        except ValueError:
+            return False
+
+    want = {i: line[6:] for i, line in enumerate(mutated) if line.startswith("data: ") and standard(line[6:])}
+    got = {r.line_id: r.payload for r in feed.decode_feed(lines_frame(spark, mutated)).collect()}
+    assert got == want
