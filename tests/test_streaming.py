@@ -15,9 +15,12 @@ def test_stream_ingest_stores_every_storable_message(spark, sf001, scratch):
     key = lambda df: multiset(list(PAGE_ROW_COLUMNS), [tuple(r) for r in df.select(*PAGE_ROW_COLUMNS).collect()])
     assert key(stored) == key(parsed)
     assert stored.where(F.col("event_date") != F.to_date("created_at")).count() == 0
-    rejects = spark.read.parquet(f"{scratch}/rejects").groupBy("reason").count().collect()
+    from pagepulse.streaming.ingest import IngestSink, reject_counts
+
+    sink = IngestSink(table=f"{scratch}/page_creates", rejects=f"{scratch}/rejects")
+    per_reason = reject_counts(spark, sink).groupBy("reason").agg(F.sum("messages").alias("messages")).collect()
     counts = {r.reason: r.messages for r in ingest.ingest_reject_counts(spark, sf001).collect()}
-    assert {r.reason: r["count"] for r in rejects} == counts
+    assert {r.reason: r.messages for r in per_reason} == counts
 
 
 def test_stream_feed_decode_equals_batch(spark, sf001, scratch):
