@@ -107,3 +107,35 @@ def test_streamed_hourly_counts_survive_a_restart_with_replayed_records(spark, s
         ("10:00", a, 1), ("11:00", a, 1), ("11:00", b, 1), ("13:00", a, 1), ("13:00", b, 1),
         ("14:00", a, 1), ("14:00", b, 1), ("16:00", b, 1), ("17:00", a, 1),
     ]
+
+
+def test_ingest_stamps_each_micro_batch_in_arrival_order(spark, sf001, scratch):
+    from pyspark.sql import Window
+
+    from pagepulse.sources.tables import read_table
+    from pagepulse.streaming import ingest as stream_ingest
+
+    records = read_table(spark, sf001, "topic_messages")
+    # Land the records in arrival order as five files, one folder after the other so that file
+    # times follow arrival, and read one file per micro-batch.
+    ranked = records.withColumn("slot", F.ntile(5).over(Window.orderBy("msg_time", "topic_partition", "msg_offset")))
+    for slot in range(1, 6):
+        ranked.where(F.col("slot") == slot).drop("slot").coalesce(1).write.parquet(f"{scratch}/landing/slot={slot}")
+    source = stream_ingest.read_messages(spark, fmt="parquet", path=f"{scratch}/landing/*", max_per_trigger=1)
+    sink = stream_ingest.IngestSink(table=f"{scratch}/table", rejects=f"{scratch}/rejects")
+    stream_ingest.start_ingest(source, sink, f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    assert sink.batches_written == 5
+
+    stored = stream_ingest.read_ingested(spark, sink.table)
+    parsed = ingest.parse_events(spark, sf001).where(F.col("page_id").isNotNull() & F.col("created_at").isNotNull())
+    key = lambda df: multiset(list(PAGE_ROW_COLUMNS), [tuple(r) for r in df.select(*PAGE_ROW_COLUMNS).collect()])
+    assert key(stored) == key(parsed)
+    # Batch numbers never decrease with arrival: each batch's latest arrival precedes the next batch's earliest.
+    with_time = stored.join(
+        ingest.parse_events(spark, sf001).select("event_id", "created_at", "page_id", "topic_partition", "msg_offset"),
+        ["event_id", "created_at", "page_id"],
+    ).join(records.select("topic_partition", "msg_offset", "msg_time"), ["topic_partition", "msg_offset"])
+    spans = with_time.groupBy("ingest_batch").agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+    ordered = [(r.first, r.last) for r in spans.orderBy("ingest_batch").collect()]
+    assert len(ordered) == 5
+    assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
