@@ -59,12 +59,17 @@ def key_collisions(df: DataFrame, keys: Sequence[str] = STORE_KEY) -> DataFrame:
     """Store keys written by two or more distinct events.
 
     A version is a distinct ``(event_id, domain, title, user_id, user_name,
-    is_bot)``. Two aggregations, both map-side combined: rows to distinct
-    versions per key, then versions to one row per key; the winner comes from
-    the same ordering as ``latest_by_key``, carried as a struct maximum.
+    is_bot)``. One map-side combined pass over the log finds the keys whose
+    smallest and largest version differ, the few that collide; only their
+    rows are then counted into versions and keys. The winner comes from the
+    same ordering as ``latest_by_key``, carried as a struct maximum.
     """
     keys = list(keys)
     version_cols = ["event_id", "domain", "title", "user_id", "user_name", "is_bot"]
+    version = F.struct(*version_cols)
+    spread = df.groupBy(*keys).agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
+    colliding = spread.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*keys)
+    df = df.join(colliding, keys, "left_semi")
     # The greatest (batch, has event id, event id) is the row key resolution keeps.
     rank = F.struct(
         F.col("ingest_batch"), F.col("event_id").isNotNull().alias("has_id"), F.col("event_id").alias("eid")

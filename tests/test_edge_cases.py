@@ -128,3 +128,13 @@ def test_batch_active_users_equal_one_lookup_per_request(spark, log, resolved):
             (r.user_id, r.user_name, r.page_count) for r in lookups.active_users(log, s, e).collect()
         }
         assert got.get(i, set()) == want, (s, e)
+
+
+def test_key_collisions(log):
+    from pagepulse.operators.resolve import key_collisions
+
+    rows = key_collisions(log).collect()
+    # e07 and e08 share a key; the replay of e04 repeats one version and is no collision.
+    assert [(r.page_id, r.row_count, r.version_count, r.domains, r.winner_event_id) for r in rows] == [
+        (6, 2, 2, [edge_feed.A, edge_feed.B], "e08")
+    ]
