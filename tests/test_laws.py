@@ -72,3 +72,15 @@ def test_ordered_outputs(spark, sf001):
     top = reports.top_users(latest_by_key(log), AS_OF).collect()
     keys = [(-r.page_count, r.user_id, r.user_name is not None, r.user_name or "") for r in top]
     assert keys == sorted(keys) and len(top) == 20
+
+
+def test_sliding_series_equals_single_reports_for_several_windows(spark, sf001):
+    resolved = common.resolved_pages(spark, sf001).cache()
+    series_top = rolling.rolling_top_users(resolved, "2026-03-02 00:00:00", "2026-03-15 18:00:00").cache()
+    series_bots = rolling.rolling_bot_stats(resolved, "2026-03-02 00:00:00", "2026-03-15 18:00:00").cache()
+    for as_of in ["2026-03-02 07:00:00", "2026-03-05 12:45:00", "2026-03-10 00:10:00", "2026-03-16 01:00:00"]:
+        start, _ = report_window(as_of)
+        top = series_top.where(F.col("time_start") == F.lit(start)).orderBy("user_rank").drop("user_rank")
+        assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_users(resolved, as_of).collect()], as_of
+        bots = series_bots.where(F.col("time_start") == F.lit(start))
+        assert rows(bots) == rows(reports.bot_creation_stats(resolved, as_of)), as_of
