@@ -45,3 +45,28 @@ def test_refresh_replaces_a_window_that_became_empty(spark, scratch):
     assert store.hourly_for(edge_feed.AS_OF).count() == 0
     assert store.bots_for(edge_feed.AS_OF).count() == 0
     assert not store.exists(edge_feed.AS_OF)
+
+
+def test_window_across_midnight_reads_both_days(spark, scratch):
+    from tests import random_log
+
+    shifted = F.expr("INTERVAL 20 HOURS")
+    log = spark.createDataFrame(random_log.page_rows(5), random_log.LOG_SCHEMA)
+    log = (
+        log.withColumn("created_at", F.col("created_at") + shifted)
+        .withColumn("event_hour", F.col("event_hour") + shifted)
+        .withColumn("ingested_at", F.col("ingested_at") + shifted)
+    )
+    resolved = latest_by_key(log)
+    as_of = "2025-03-02 04:30:00"  # window 2025-03-01 21:00 to 2025-03-02 03:00
+    store = ReportStore(spark, scratch)
+    refresh_reports(store, resolved, as_of)
+    from pagepulse.operators import reports
+
+    hourly = store.hourly_for(as_of)
+    assert {r.hour_bucket.day for r in hourly.collect()} == {1, 2}
+    assert multiset(hourly.columns, [tuple(r) for r in hourly.collect()]) == multiset(
+        hourly.columns, [tuple(r) for r in reports.domain_hourly_stats(resolved, as_of).collect()]
+    )
+    top = store.top_for(as_of)
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_users(resolved, as_of).collect()]
