@@ -21,12 +21,18 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from pagepulse.llm.encoding import character_bytes, slices
+
 #: Words remembered per worker, and their longest length; others are encoded each time.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 400_000
 CACHE_CHARS = 64
+#: Pairs of tokens whose compatibility is remembered.
+PAIRS = 1 << 17
 #: Stands for the end of a word; the vocabulary's texts hold only characters for bytes.
 END = "￿"
 NEVER = float("inf")
+#: Below this, characters are the same in every version of Unicode and need no normalization.
+FIRST_RARE = "\u0250"
 #: White space as the vocabulary's patterns mean it, which leaves out the separators U+001C to U+001F.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -46,6 +52,8 @@ class PrefixEncoder:
         self._added = added
         self._added_pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         rules = Tokenizer.from_file(vocabulary)
+        self._characters = {byte: character for character, byte in character_bytes().items()}
+        self._plain_words = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._normalize, self._split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
 
         # When each token is made, from which two, and when each pair merges; single characters are there from the start.
@@ -62,8 +70,9 @@ class PrefixEncoder:
             self._automaton.add_word(text, (len(text), i))
         self._automaton.make_automaton()
         self._known: dict[str, tuple[str, str]] = {}
+        self.compatible = lru_cache(PAIRS)(self._compatible)
 
-    def compatible(self, left: int, right: int) -> bool:
+    def _compatible(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens stay apart when their texts are encoded together.
 
         Undo the merges that made them from the latest back. At each moment the
@@ -86,9 +95,10 @@ class PrefixEncoder:
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, given in the characters that stand for its bytes."""
         last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
+        compatible = self.compatible
         for end, (length, token) in self._automaton.iter(word + END):
             start = end + 1 - length
-            if last[end + 1] is None and (not start or (last[start] and self.compatible(last[start][0], token))):
+            if last[end + 1] is None and (not start or (last[start] and compatible(last[start][0], token))):
                 last[end + 1] = token, start
         ids, at = [], len(word) + 1
         while at:
@@ -96,12 +106,19 @@ class PrefixEncoder:
             ids.append(token)
         return ids[::-1]
 
+    def _split_words(self, text: str) -> list[str]:
+        """The words of a text without white space, in the characters that stand for their bytes."""
+        if text.isprintable() and max(text, default="") < FIRST_RARE:
+            words = self._plain_words.findall(text.lower())
+            return words if text.isascii() else [w.encode().decode("latin-1").translate(self._characters) for w in words]
+        return [word for word, _ in self._split(self._normalize(text))]
+
     def _encode_piece(self, piece: str) -> list[int]:
         """The ids of a text without white space."""
         ids, start = [], 0
         for special in chain(self._added_pattern.finditer(piece), [None]):
             text = piece[start : special.start() if special else None]
-            for word, _ in self._split(self._normalize(text)) if text else ():
+            for word in self._split_words(text):
                 ids += self.encode_word(word)
             if special:
                 ids.append(self._added[special[0]])
@@ -144,7 +161,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = prefix_encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             coded = [encoder.encode(text or "") for text in batch["text"]]
             ids = [x[0] for x in coded]
             n_tokens = [x.count(" ") + 1 if x else 0 for x in ids]

@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pandas as pd
+import tiktoken
 
 #: Pieces remembered per worker, and their longest length; others are encoded each time.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 500_000
 CACHE_CHARS = 64
+#: Texts held in coded form at a time.
+SLICE_ROWS = 500
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: How byte-level vocabularies with built-in rules split a text into words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches cut small, so that few texts are held in coded form at once."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[start : start + SLICE_ROWS]
+
+
+def character_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Visible Latin-1 characters stand for themselves, the others are numbered from U+0100.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 class PieceEncoder:
@@ -23,19 +48,25 @@ class PieceEncoder:
     """
 
     def __init__(self, vocabulary: str):
-        self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        with open(vocabulary, encoding="utf-8") as file:
+            settings = json.load(file)
+        ids, of = settings["model"]["vocab"], character_bytes()
+        merged = [ids["".join(pair)] for pair in settings["model"]["merges"]]
+        if settings["normalizer"] or settings["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+            raise ValueError(f"{vocabulary} is not a plain byte-level vocabulary with ids in the order of its merges")
+        ranks = {bytes([of[c] for c in token]): i for token, i in ids.items()}
+        added = {x["content"]: x["id"] for x in settings["added_tokens"]}
+        self._tokenizer = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         #: Ids of a space and the piece, for pieces without blanks at their ends.
         self._after_space: dict[str, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder()
-        #: UTF-8 bytes of each token: its characters stand for bytes, except in added tokens.
-        self.token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
-        for token, i in self._tokenizer.get_vocab().items():
-            self.token_bytes[i] = len(token.encode()) if i in added else len(token)
+        #: UTF-8 bytes of each token.
+        self.token_bytes = np.zeros(self._tokenizer.n_vocab, np.int64)
+        for token, i in [*ranks.items(), *((text.encode(), i) for text, i in added.items())]:
+            self.token_bytes[i] = len(token)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encode = self._tokenizer.encode
+        return [array("I", encode(piece, allowed_special="all")).tobytes() for piece in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.encoding import piece_encoder
+from pagepulse.llm.encoding import piece_encoder, slices
 from pagepulse.llm.storage import stored
 
 #: Pieces that one task packs. Each task leaves at most a few sequences half full.
@@ -85,7 +85,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([text or "" for text in batch["text"]])):
                 ids += end

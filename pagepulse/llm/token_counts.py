@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from pagepulse.llm.encoding import PieceEncoder, piece_encoder
+from pagepulse.llm.encoding import PieceEncoder, piece_encoder, slices
 
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
@@ -82,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFram
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [text or "" for text in batch["text"]]
             short = iter(encoder.encode([text for text in texts if len(text) <= CHUNK_CHARS]))
             tokens = [len(next(short)) // 4 if len(text) <= CHUNK_CHARS else count_long(encoder, text) for text in texts]
