@@ -13,7 +13,7 @@ import pandas as pd
 import tiktoken
 
 #: Pieces remembered per worker, and their longest length; others are encoded each time.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 900_000
 CACHE_CHARS = 64
 #: Texts held in coded form at a time.
 SLICE_ROWS = 500
@@ -70,21 +70,24 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        known, new = self._after_space, set()
-        coded: list[bytes | None] = []
-        for text, first in zip(texts, self._encode([text.partition(" ")[0] for text in texts])):
-            _, *pieces = text.split(" ")
+        known, new, waiting = self._after_space, set(), []
+        coded: list[bytes] = [b""] * len(texts)
+        for i, first in enumerate(self._encode([text.partition(" ")[0] for text in texts])):
+            _, *pieces = texts[i].split(" ")
             ids = [first, *map(known.get, pieces)]
-            if None in ids or text[:1] == " ":
-                new.update(piece for piece, x in zip(pieces, ids[1:]) if x is None)
-                coded.append(None)
+            if None in ids or texts[i][:1] == " ":
+                new.update([piece for piece, x in zip(pieces, ids[1:]) if x is None])
+                waiting.append((i, pieces, ids))
             else:
-                coded.append(b"".join(ids))
+                coded[i] = b"".join(ids)
         # Cuts next to blanks are no token boundaries; such texts are cut elsewhere.
         added = [piece for piece in new if piece and piece == piece.strip()]
         added = dict(zip(added, self._encode([" " + piece for piece in added])))
         known.update((piece, ids) for piece, ids in added.items() if len(piece) <= CACHE_CHARS and len(known) < CACHE_PIECES)
-        return [self._join(text, added) if ids is None else ids for text, ids in zip(texts, coded)]
+        for i, pieces, ids in waiting:
+            ids[1:] = [added.get(piece) if x is None else x for piece, x in zip(pieces, ids[1:])]
+            coded[i] = self._join(texts[i], added) if None in ids or texts[i][:1] == " " else b"".join(ids)
+        return coded
 
     def _join(self, text: str, added: dict[str, bytes]) -> bytes:
         pieces = BEFORE_SPACE.split(text)
