@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
+from pagepulse.llm.encoding import slices
 from pagepulse.llm.storage import small_side, stored
 from pagepulse.llm.totals import corpus_totals
 
@@ -29,7 +30,7 @@ FREQUENCIES = 1 << 18
 DRAW_ROWS = 1 << 14
 #: Texts compared in one task; larger buckets are cut into blocks.
 BLOCK = 1000
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     weights = shingle_weights(docs)
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch["text"]:
                 hashes, counts = shingles(text)
@@ -224,7 +225,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             yield pd.DataFrame(rows, columns=["content", "bands"]).assign(doc_id=batch["doc_id"].array)
 
     def weighted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingles(text) for text in batch["text"]]
             data = {"hashes": [h.tobytes() for h, _ in found], "weights": [weigh(h, c, weights).tobytes() for h, c in found]}
             yield pd.DataFrame({"doc_id": batch["doc_id"], **data})

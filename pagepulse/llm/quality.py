@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.llm.encoding import slices
 from pagepulse.llm.totals import corpus_totals
 
 WORDS = 1 << 14
@@ -27,7 +28,7 @@ HIDDEN = 32
 KEEP_SCORE = 0.3
 #: Labelled texts that the network learns from, at most.
 TRAINING_ROWS = 20_000
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 class WordNumbers(dict):
@@ -153,7 +154,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     vectors = word_vectors(docs)
 
     def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "pooled": list(pool(vectors, batch["text"]))})
 
     training = (
