@@ -14,11 +14,13 @@ from pagepulse.llm.storage import small_side, stored
 
 COSINE = 0.9
 #: Vectors per cell on average, and the most cells.
-CELL_ROWS, MAX_CELLS = 1000, 4096
+CELL_ROWS, MAX_CELLS = 8000, 4096
 #: Vectors that the cells are fitted on, at most.
 TRAINING_ROWS = 50_000
 #: Vectors on each side of a block of cosines.
-BLOCK = 1000
+BLOCK = 4000
+#: Rows of a block whose cosines are held at once.
+STRIP = 256
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -54,22 +56,45 @@ def cells_in_reach(units: np.ndarray, centres: np.ndarray, least: float) -> tupl
     return own, reach
 
 
+def linked_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs of unit vectors with a cosine of at least ``least`` in double precision.
+
+    Single precision finds the pairs that come close, which are few as a rule.
+    """
+    short, found = right.T.astype(np.float32), []
+    for start in range(0, len(left), STRIP):
+        strip = left[start : start + STRIP]
+        rows, columns = np.nonzero(strip.astype(np.float32) @ short >= least - 1e-3)
+        if len(rows) > 20 * STRIP:
+            rows, columns = np.nonzero(strip @ right.T >= least)
+        else:
+            alike = np.einsum("ij,ij->i", strip[rows], right[columns]) >= least
+            rows, columns = rows[alike], columns[alike]
+        found.append(((rows + start).astype(np.int32), columns.astype(np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def compare_blocks(left: pd.DataFrame, right: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Count each left vector's links to right ones, and name the smallest id that links lead to within the block."""
-    alike = np.stack(left["unit"]) @ np.stack(right["unit"]).T >= least
+    """Count links between two blocks of a cell, and name the smallest id that they lead to.
+
+    Vectors of the cell stand on both sides, so each counts its links on the
+    left. A visitor stands on the left only, and its links count for both ends.
+    """
+    units = [np.stack([np.frombuffer(x) for x in side["unit"]]) for side in (left, right)]
     ids, others = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-    alike |= ids[:, None] == others  # rounding can put a vector's cosine with itself elsewhere
-    links = alike @ right["copies"].to_numpy()
-    mine, theirs, far = ids.copy(), others.copy(), np.iinfo(np.int64).max
+    rows, columns = linked_pairs(*units, least)
+    visits = left["visitor"].to_numpy()[rows]
+    links = np.bincount(rows, right["copies"].to_numpy()[columns], len(ids))
+    back = np.bincount(columns[visits], left["copies"].to_numpy()[rows[visits]], len(others))
+    mine, theirs = ids.copy(), others.copy()
     while True:
-        before = mine, theirs
-        mine = np.minimum(mine, np.where(alike, theirs, far).min(axis=1))
-        theirs = np.minimum(theirs, np.where(alike.T, mine, far).min(axis=1))
+        before = mine.copy(), theirs.copy()
+        np.minimum.at(mine, rows, theirs[columns])
+        np.minimum.at(theirs, columns, mine[rows])
         if (mine == before[0]).all() and (theirs == before[1]).all():
             break
-    rows = pd.DataFrame({"vec_id": ids, "links": links, "root": mine})
-    tied = theirs < others
-    return pd.concat([rows, pd.DataFrame({"vec_id": others[tied], "links": 0, "root": theirs[tied]})])
+    found = pd.DataFrame({"vec_id": [*ids, *others], "links": [*links, *back], "root": [*mine, *theirs]})
+    return found[(found["links"] > 0) | (found["root"] < found["vec_id"])]
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
@@ -108,10 +133,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFra
                 batch = whole.iloc[start : start + 1000]
                 units = _units(batch["embedding"])
                 own, reach = cells_in_reach(units, centres, least)
-                cells = [np.flatnonzero(x) for x in reach]
-                yield pd.DataFrame({"vec_id": batch["vec_id"], "copies": batch["copies"], "unit": list(units), "own": own, "cells": cells})
+                # Of two cells that links can join, vectors of the first visit the second.
+                cells = [np.flatnonzero(x[home:]) + home for x, home in zip(reach, own)]
+                data = {"unit": [x.tobytes() for x in units], "own": own, "cells": cells}
+                yield pd.DataFrame({"vec_id": batch["vec_id"], "copies": batch["copies"], **data})
 
-    assigned = stored(distinct.select("vec_id", "copies", "embedding").mapInPandas(assign, "vec_id long, copies long, unit array<double>, own int, cells array<int>"), "cells")
+    assigned = stored(distinct.select("vec_id", "copies", "embedding").mapInPandas(assign, "vec_id long, copies long, unit binary, own int, cells array<int>"), "cells")
     # At most one row per cell, and cells are bounded.
     visits = assigned.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("lefts"))
     homes = assigned.groupBy(F.col("own").alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rights"))
@@ -119,7 +146,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFra
     block_of = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     left = assigned.withColumn("cell", F.explode("cells")).join(blocks, "cell").select(
-        "cell", "vec_id", "copies", "unit", block_of(F.col("lefts")).alias("left"), every("rights").alias("right")
+        "cell", "vec_id", "copies", "unit", (F.col("cell") != F.col("own")).alias("visitor"),
+        block_of(F.col("lefts")).alias("left"), every("rights").alias("right"),
     )
     right = assigned.withColumn("cell", F.col("own")).join(blocks, "cell").select(
         "cell", "vec_id", "copies", "unit", every("lefts").alias("left"), block_of(F.col("rights")).alias("right")
@@ -132,6 +160,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFra
 
     compared = stored(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "vec_id long, links long, root long"), "compared-vectors")
     components = connected_components(compared.select("vec_id", "root"))
+    # Each vector has met itself once.
     links = compared.groupBy(F.col("vec_id").alias("first_id")).agg((F.sum("links") - 1).alias("n_links"))
     classes = (
         distinct.select("hash", "check", F.col("vec_id").alias("first_id"))
