@@ -13,7 +13,7 @@ import pandas as pd
 import tiktoken
 
 #: Pieces remembered per worker, and their longest length; others are encoded each time.
-CACHE_PIECES = 900_000
+CACHE_PIECES = 600_000
 CACHE_CHARS = 64
 #: Texts held in coded form at a time.
 SLICE_ROWS = 500

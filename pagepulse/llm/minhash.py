@@ -30,7 +30,7 @@ FREQUENCIES = 1 << 18
 DRAW_ROWS = 1 << 14
 #: Texts compared in one task; larger buckets are cut into blocks.
 BLOCK = 1000
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

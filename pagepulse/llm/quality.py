@@ -28,7 +28,7 @@ HIDDEN = 32
 KEEP_SCORE = 0.3
 #: Labelled texts that the network learns from, at most.
 TRAINING_ROWS = 20_000
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 
 class WordNumbers(dict):
