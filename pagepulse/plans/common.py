@@ -7,11 +7,13 @@ and the span of the hourly series.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators.resolve import latest_by_key
 from pagepulse.session import use_utc
-from pagepulse.sources.tables import read_table
+from pagepulse.sources.tables import read_page_creates, read_table, table_path
 
 AS_OF = "2026-03-09 18:30:00"
 REFRESH_AS_OFS = ("2026-03-09 18:30:00", "2026-03-09 19:30:00", "2026-03-09 18:30:00")
@@ -36,6 +38,19 @@ def page_log(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "page_creates")
 
 
-def resolved_pages(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """The page-creation log resolved to one row per store key (lazy)."""
-    return latest_by_key(page_log(spark, folder), columns=columns)
+def resolved_pages(
+    spark: SparkSession,
+    folder: str,
+    columns: list[str] | None = None,
+    span: tuple[str | datetime, str | datetime] | None = None,
+) -> DataFrame:
+    """The page-creation log resolved to one row per store key (lazy).
+
+    With a ``span`` only rows created from its start to before its end are
+    read, which skips the other dates of a date-partitioned table. The creation
+    time is part of the store key, so no key loses a version.
+    """
+    if span is None:
+        return latest_by_key(page_log(spark, folder), columns=columns)
+    use_utc(spark)
+    return latest_by_key(read_page_creates(spark, table_path(folder, "page_creates"), *span), columns=columns)

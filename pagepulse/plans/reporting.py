@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.time import report_window_end, report_window_start
+from pagepulse.functions.time import report_window, report_window_end, report_window_start
 from pagepulse.operators import reports, resolve, responses, rolling
 from pagepulse.plans import report_store
 from pagepulse.plans.common import (
@@ -27,17 +27,17 @@ REPORT_COLUMNS = ["domain", "is_bot", "user_id", "user_name", "title"]
 
 def domain_hourly_stats(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Pages per site for each hour of the report window before ``as_of``."""
-    return reports.domain_hourly_stats(resolved_pages(spark, folder, ["domain"]), as_of)
+    return reports.domain_hourly_stats(resolved_pages(spark, folder, ["domain"], report_window(as_of)), as_of)
 
 
 def bot_creation_stats(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Bot-created pages per site over the report window before ``as_of``."""
-    return reports.bot_creation_stats(resolved_pages(spark, folder, ["domain", "is_bot"]), as_of)
+    return reports.bot_creation_stats(resolved_pages(spark, folder, ["domain", "is_bot"], report_window(as_of)), as_of)
 
 
 def top_users(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """The twenty users with most page creations in the report window, with titles."""
-    return reports.top_users(resolved_pages(spark, folder, ["user_id", "user_name", "title"]), as_of)
+    return reports.top_users(resolved_pages(spark, folder, ["user_id", "user_name", "title"], report_window(as_of)), as_of)
 
 
 def hourly_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def hourly_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refreshed_store(spark: SparkSession, folder: str, as_of: str, store_path: str | None) -> ReportStore:
     store = ReportStore(spark, store_path or work_dir(spark, "reports"))
-    report_store.refresh_reports(store, resolved_pages(spark, folder, REPORT_COLUMNS), as_of)
+    report_store.refresh_reports(store, resolved_pages(spark, folder, REPORT_COLUMNS, report_window(as_of)), as_of)
     return store
 
 

@@ -24,7 +24,7 @@ def decode_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     payloads reach the JSON check.
     """
     candidates = lines.where(F.col(line_col).startswith(DATA_PREFIX)).select(
-        "line_id", F.substring(F.col(line_col), len(DATA_PREFIX) + 1, 1 << 30).alias("payload")
+        "line_id", F.expr(f"substring({line_col}, {len(DATA_PREFIX) + 1})").alias("payload")
     )
     return candidates.where(is_json_text(F.col("payload")))
 

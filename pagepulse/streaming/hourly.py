@@ -21,14 +21,11 @@ from pagepulse.sources.messages import parse_messages
 EVENT_IDENTITY = ("created_at", "page_id", "domain")
 
 
-def hourly_event_counts(messages: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def hourly_event_counts(messages: DataFrame) -> DataFrame:
     """``(window_start, window_end, domain, page_count)`` of distinct storable events with a site.
 
-    By default every event counts however late it is, and the state keeps
-    every event identity. ``max_lateness`` (such as ``"2 days"``) trades that
-    for bounded state: a watermark on ``created_at`` lets the state store drop
-    identities and hours older than the bound, and events later than it are
-    not counted.
+    Every event counts however late it is, so the state keeps every event
+    identity.
     """
     rows = parse_messages(messages, keep=()).where(
         F.col("user_id").isNotNull()
@@ -37,8 +34,6 @@ def hourly_event_counts(messages: DataFrame, max_lateness: str | None = None) ->
         & F.col("domain").isNotNull()
     )
     events = rows.select(*EVENT_IDENTITY)
-    if max_lateness:
-        events = events.withWatermark("created_at", max_lateness)
     events = events.dropDuplicates(list(EVENT_IDENTITY))
     counts = events.groupBy(F.window("created_at", "1 hour").alias("w"), "domain").agg(
         F.count(F.lit(1)).alias("page_count")
@@ -62,11 +57,10 @@ def start_hourly_counts(
     checkpoint: str,
     available_now: bool = False,
     trigger: str = "10 seconds",
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Run the streamed counts; each micro-batch rewrites the whole (small) result folder."""
     writer = (
-        hourly_event_counts(messages, max_lateness)
+        hourly_event_counts(messages)
         .writeStream.outputMode("complete")
         .foreachBatch(_OverwriteResult(out))
         .option("checkpointLocation", checkpoint)

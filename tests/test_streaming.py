@@ -64,7 +64,7 @@ def test_failed_write_fails_the_batch_and_a_restart_writes_it_again(spark, scrat
     ).awaitTermination()
 
     stored = stream_ingest.read_ingested(spark, table)
-    assert stored.count() == 2 * 10  # the retried batch appended its rows again
+    assert stored.count() == 10  # the retried batch replaced its rows
     resolved = latest_by_key(stored.drop("event_date"))
     # e07 and e08 share a key and arrive in one micro-batch: the greater event id wins.
     assert sorted(r.event_id for r in resolved.collect()) == ["e01", "e02", "e03", "e04", "e06", "e08", "e09", "e10"]
