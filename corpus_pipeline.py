@@ -11,7 +11,7 @@ from pagepulse.llm.line_dedup import drop_recurring_lines
 from pagepulse.llm.minhash import near_duplicates
 from pagepulse.llm.packing import pack_documents
 from pagepulse.llm.quality import KEEP_SCORE, quality_scorer
-from pagepulse.llm.storage import small_side, stored
+from pagepulse.llm.storage import share_package, small_side, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; each one's result is stored before the next reads it."""
+    share_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm import bpe, exact_dedup, line_dedup, minhash, packing, quality, sharding, token_counts, vector_dedup, warc
-from pagepulse.llm.storage import scratch_folder
+from pagepulse.llm.storage import scratch_folder, share_package
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

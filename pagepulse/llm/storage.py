@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from pagepulse.session import work_dir
 BROADCAST_BYTES = 32 << 20
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let workers import this package from where the application did, unless they are told another place.
+
+    On a cluster whose machines do not have it there, submit it with ``--py-files``.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
