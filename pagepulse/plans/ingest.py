@@ -46,3 +46,8 @@ def feed_to_page_rows(spark: SparkSession, folder: str, table_path: str | None =
     rows = feed.feed_to_page_rows(table(spark, folder, "feed_lines"))
     rows.withColumn("event_date", F.to_date("created_at")).write.mode("append").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).drop("event_date")
+
+
+def feed_lost_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed events that never arrived whole on any connection, to be fetched again from their position."""
+    return feed.feed_lost_events(table(spark, folder, "feed_lines"))
