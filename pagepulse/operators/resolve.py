@@ -26,32 +26,31 @@ from pagepulse.schemas import STORE_KEY
 _RANK = "_key_rank"
 
 
-def winner_order(tie_break: Sequence[str] = ()) -> list[Column]:
-    """Last write first: greatest batch, then greatest event id (null lowest)."""
-    order = [F.col("ingest_batch").desc(), F.col("event_id").desc_nulls_last()]
-    return order + [F.col(c).desc_nulls_last() for c in tie_break]
+#: Later writes have a greater batch; within a batch the greater event id wins.
+WRITE_ORDER = ("ingest_batch", "event_id")
 
 
 def latest_by_key(
     df: DataFrame,
     keys: Sequence[str] = STORE_KEY,
     columns: Sequence[str] | None = None,
+    order: Sequence[str] = WRITE_ORDER,
 ) -> DataFrame:
-    """One row per store key, the last write winning.
+    """One row per store key, the last write winning: the greatest in ``order``, null lowest.
 
-    ``columns`` limits the output to the keys, ``ingest_batch``, ``event_id``
+    ``columns`` limits the output to the keys, the columns of ``order``
     and those columns; they also break remaining ties, so the kept row does not
     depend on input order. Without ``columns`` every column is kept and
     compared.
     """
     keys = list(keys)
-    fixed = keys + ["ingest_batch", "event_id"]
+    fixed = keys + list(order)
     if columns is None:
         rest = [c for c in df.columns if c not in fixed]
     else:
         rest = [c for c in columns if c not in fixed]
         df = df.select(*fixed, *rest)
-    w = Window.partitionBy(*keys).orderBy(*winner_order(rest))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in (*order, *rest)])
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 

@@ -15,10 +15,12 @@ row-group statistics on ``created_at`` serve time-range scans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators.resolve import latest_by_key
+from pagepulse.operators.resolve import WRITE_ORDER, latest_by_key
 from pagepulse.schemas import PAGE_CREATES_COLUMNS
 
 
@@ -42,12 +44,13 @@ def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*PAGE_CREATES_COLUMNS, "event_date")
 
 
-def compact_page_creates(log: DataFrame, path: str) -> DataFrame:
+def compact_page_creates(log: DataFrame, path: str, order: Sequence[str] = WRITE_ORDER) -> DataFrame:
     """Resolve the append log and write it partitioned by date; returns the table read back.
 
+    ``order`` names the columns whose greatest values win a store key.
     A rerun on the same input replaces the same date partitions with the same rows.
     """
-    resolved = with_event_date(latest_by_key(log.select(*PAGE_CREATES_COLUMNS)))
+    resolved = with_event_date(latest_by_key(log.select(*dict.fromkeys((*PAGE_CREATES_COLUMNS, *order))), order=order))
     write_by_date(resolved.select(*PAGE_CREATES_COLUMNS, "event_date"), path)
     return read_compacted(log.sparkSession, path)
 

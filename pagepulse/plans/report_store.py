@@ -1,6 +1,6 @@
 """The three stored report tables and the jobs that fill them.
 
-Layout, under one folder, one Parquet table each, partitioned by UTC day
+Layout, under one folder, one table each, Parquet unless told otherwise, partitioned by UTC day
 (``day``, the day of ``hour_bucket`` or ``time_start``):
 
 * ``domain_hourly_stats``: ``hour_bucket, domain, page_count``.
@@ -32,10 +32,11 @@ from pyspark.sql import types as T
 from pagepulse.functions.time import REPORT_HOURS, hours_between, report_window, report_window_end, report_window_start, ts
 from pagepulse.operators import reports
 from pagepulse.operators.resolve import latest_by_key
+from pagepulse.operators.rolling import window_hours, window_starts, windowed_bot_stats, windowed_top_users
 from pagepulse.schemas import STORE_KEY
+from pagepulse.sources.storage import FORMAT, folder_for_run, kept_for_run, lossless, read_stored
 
 STORE_KEY_COLUMNS = list(STORE_KEY)
-from pagepulse.operators.rolling import window_hours, window_starts, windowed_bot_stats, windowed_top_users
 
 HOURLY = "domain_hourly_stats"
 BOT = "bot_creation_stats"
@@ -77,11 +78,13 @@ VALUE_COLUMN = {HOURLY: "domain", BOT: "domain", TOP: "user_rank"}
 
 
 class ReportStore:
-    """Read and replace the stored report tables under ``path``."""
+    """Read and replace the stored report tables under ``path``, in a file format chosen by name."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = FORMAT, options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.fmt = fmt
+        self.options = options
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -97,7 +100,7 @@ class ReportStore:
         schema = SCHEMAS[name]
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.table_path(name))
+        return read_stored(self.spark, self.table_path(name), schema, self.fmt, self.options)
 
     def read(self, name: str) -> DataFrame:
         """A stored table without marker rows."""
@@ -117,18 +120,16 @@ class ReportStore:
         )
         data = new.unionByName(markers)
         if self._exists(name):
-            kept = (
-                self.read(name)
-                .join(F.broadcast(touched), "day", "left_semi")
-                .join(F.broadcast(owned), keys, "left_anti")
-            )
+            kept = self.read(name).join(touched, "day", "left_semi").join(owned, keys, "left_anti")
             data = kept.select(*columns).unionByName(data)
         (
-            data.repartition("day")
+            data.hint("rebalance", "day")
             .write.mode("overwrite")
+            .format(self.fmt)
+            .options(**lossless(self.fmt, self.options))
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
-            .parquet(self.table_path(name))
+            .save(self.table_path(name))
         )
 
     def replace(self, hourly: DataFrame, bots: DataFrame, top: DataFrame, hours: DataFrame, windows: DataFrame) -> None:
@@ -235,26 +236,28 @@ def refresh_reports(store: ReportStore, resolved: DataFrame, as_of: str | dateti
     return True
 
 
-def refresh_windows(store: ReportStore, resolved: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> None:
-    """The report job for many windows at once, every window seeing all of ``resolved``.
+def store_windows(store: ReportStore, rows: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> None:
+    """The report job for many windows at once, from a table of resolved rows.
 
     ``starts`` holds the window starts (``time_start``). The store's hourly
-    table gets every hour some window covers. The resolved rows of those hours
-    are cached once and feed all three tables.
+    table gets every hour some window covers. The rows are read for each of the
+    three tables, so pass a stored table.
     """
     starts = starts.select("time_start").distinct()
     covered = window_hours(starts, hours)
-    windows = covered.select("time_start", "time_end").distinct()
     owned_hours = covered.select(F.col("event_hour").alias("hour_bucket")).distinct()
-    rows = resolved.join(covered.select("event_hour").distinct(), "event_hour", "left_semi").select(*resolved.columns)
-    rows = rows.persist()
-    try:
-        hourly = reports.hourly_domain_counts(rows)
-        bots = windowed_bot_stats(rows, starts, hours)
-        top = windowed_top_users(rows, starts, hours=hours)
-        store.replace(hourly, bots, top, owned_hours, windows)
-    finally:
-        rows.unpersist()
+    hourly = reports.hourly_domain_counts(rows).join(owned_hours, "hour_bucket", "left_semi")
+    bots = windowed_bot_stats(rows, starts, hours)
+    top = windowed_top_users(rows, starts, hours=hours)
+    store.replace(hourly, bots, top, owned_hours, covered.select("time_start", "time_end").distinct())
+
+
+def refresh_windows(store: ReportStore, resolved: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> None:
+    """``store_windows`` for rows still to be resolved: those of the covered hours are resolved once and stored."""
+    covered = window_hours(starts.select("time_start").distinct(), hours).select("event_hour").distinct()
+    wanted = resolved.join(covered, "event_hour", "left_semi").select(*resolved.columns)
+    with kept_for_run(wanted, "resolved") as rows:
+        store_windows(store, rows, starts, hours)
 
 
 def backfill_reports(store: ReportStore, resolved: DataFrame, first_as_of: str | datetime, last_as_of: str | datetime) -> None:
@@ -269,12 +272,15 @@ def backfill_reports(store: ReportStore, resolved: DataFrame, first_as_of: str |
     refresh_windows(store, resolved, window_starts(resolved.sparkSession, first_start, last_start))
 
 
-def executed_runs(runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
+def executed_runs(
+    runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS, stored: DataFrame | None = None
+) -> DataFrame:
     """The runs of a run log that store something, with their windows.
 
-    Failed runs store nothing. A start-up run skips its window when an earlier
-    run already stored it, that is, when an earlier ok run with the same
-    window saw at least one row. Whether a run saw a row depends only on the
+    Failed runs store nothing. A start-up run skips its window when the window
+    is among those ``stored`` before the log began, or when an earlier run
+    stored it, that is, when an earlier ok run with the same window saw at
+    least one row. Whether a run saw a row depends only on the
     earliest arrival among the window's rows, so that is computed per hour
     (one small aggregate) instead of per run.
     """
@@ -297,6 +303,9 @@ def executed_runs(runs: DataFrame, pages: DataFrame, hours: int = REPORT_HOURS)
         Window.unboundedPreceding, -1
     )
     stored_before = F.coalesce(F.max(F.col("saw_rows").cast("int")).over(earlier), F.lit(0)) == 1
+    if stored is not None:
+        seen = seen.join(stored.select("time_start", "time_end", F.lit(True).alias("held")), ["time_start", "time_end"], "left")
+        stored_before = stored_before | F.coalesce("held", F.lit(False))
     return seen.withColumn("stored_before", stored_before).where(
         (F.col("kind") != "startup") | ~F.col("stored_before")
     ).select("run_id", "kind", "started_at", "time_start", "time_end")
@@ -321,34 +330,69 @@ def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: in
     windows; raw rows are read once, and titles are fetched only for the
     winners.
     """
-    # The cutoffs are small (one row per hour or window of the run log) and
-    # feed every write below, so they are computed once.
-    executed = executed_runs(runs, pages, hours)
-    covered = window_hours(executed.select("time_start", "started_at"), hours)
-    last_per_hour = covered.groupBy("event_hour").agg(F.max("started_at").alias("cutoff")).persist()
-    last_per_window = executed.groupBy("time_start", "time_end").agg(F.max("started_at").alias("cutoff")).persist()
-    window_cuts = _window_cut_index(last_per_window, hours).persist()
-    small = [last_per_hour, last_per_window, window_cuts]
-
-    hour_rows = pages.join(last_per_hour, "event_hour").where(F.col("ingested_at") <= F.col("cutoff"))
-    hourly = reports.hourly_domain_counts(latest_by_key(hour_rows.drop("cutoff"), columns=["domain"]))
-
-    segments = window_segments(pages, last_per_window, hours).persist()
-    try:
-        bots = _windowed_sum(
-            segments.where(F.col("is_bot") & F.col("domain").isNotNull()), window_cuts, ["domain"]
-        ).withColumnRenamed("n", "created_by_bots")
-        top = _segment_top_users(segments, window_cuts, k)
-        store.replace(
-            hourly,
-            bots,
-            top,
-            last_per_hour.select(F.col("event_hour").alias("hour_bucket")),
-            last_per_window.select("time_start", "time_end"),
-        )
-    finally:
-        for df in [segments, *small]:
-            df.unpersist()
+    # The executed runs are kept in a table, since what they are depends on the store before its first write.
+    with kept_for_run(executed_runs(runs, pages, hours, store.stored_windows()), "executed-runs") as executed:
+        covered = window_hours(executed.select("time_start", "started_at"), hours)
+        last_per_hour = covered.groupBy("event_hour").agg(F.max("started_at").alias("cutoff"))
+        last_per_window = executed.groupBy("time_start", "time_end").agg(F.max("started_at").alias("cutoff"))
+        window_cuts = _window_cut_index(last_per_window, hours)
+
+        hour_rows = pages.join(last_per_hour, "event_hour").where(F.col("ingested_at") <= F.col("cutoff"))
+        hourly = reports.hourly_domain_counts(latest_by_key(hour_rows.drop("cutoff"), columns=["domain"]))
+        with kept_for_run(window_segments(pages, last_per_window, hours), "segments") as segments:
+            bots = _windowed_sum(
+                segments.where(F.col("is_bot") & F.col("domain").isNotNull()), window_cuts, ["domain"]
+            ).withColumnRenamed("n", "created_by_bots")
+            store.replace(
+                hourly,
+                bots,
+                _segment_top_users(segments, window_cuts, k),
+                last_per_hour.select(F.col("event_hour").alias("hour_bucket")),
+                last_per_window.select("time_start", "time_end"),
+            )
+
+
+REPORT_IDENTITY = ("report", "time_start", "time_end", "domain", "user_id", "user_name")
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report rows that are new, gone, or have another count or other titles: the identity, ``old_count``, ``new_count``."""
+    old, new = ~F.col("recomputed"), F.col("recomputed")
+    both = before.withColumn("recomputed", F.lit(False)).unionByName(after.withColumn("recomputed", F.lit(True)))
+    compared = both.groupBy(*REPORT_IDENTITY).agg(
+        F.max(F.when(old, F.col("page_count"))).alias("old_count"),
+        F.max(F.when(new, F.col("page_count"))).alias("new_count"),
+        F.max(F.when(old, F.col("page_titles"))).alias("old_titles"),
+        F.max(F.when(new, F.col("page_titles"))).alias("new_titles"),
+    )
+    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_titles").eqNullSafe(F.col("new_titles"))
+    return compared.where(~same).drop("old_titles", "new_titles")
+
+
+def correct_reports(
+    store: ReportStore, resolved: DataFrame, runs: DataFrame, changes_path: str, hours: int = REPORT_HOURS
+) -> DataFrame:
+    """Recompute what the log's ok runs cover from all rows, and replace the hours and windows that differ.
+
+    The changed report rows are written to ``changes_path`` before anything is
+    replaced, and returned. Hours and windows without a change stay as stored,
+    so correcting again finds and writes nothing.
+    """
+    starts = runs.where(F.col("status") == "ok").select(report_window_start(F.col("as_of"), hours).alias("time_start")).distinct()
+    covered = starts.select("time_start", F.explode(F.array(F.lit(BOT), F.lit(TOP))).alias("report")).unionByName(
+        window_hours(starts, hours).select(F.col("event_hour").alias("time_start"), F.lit(HOURLY).alias("report")).distinct()
+    )
+    with folder_for_run(store.spark, "recomputed") as folder:
+        recomputed = ReportStore(store.spark, folder)
+        refresh_windows(recomputed, resolved, starts, hours)
+        before = store.long_table().join(covered, ["report", "time_start"], "left_semi")
+        report_changes(before, recomputed.long_table()).write.mode("overwrite").parquet(changes_path)
+        changes = store.spark.read.parquet(changes_path)
+        for name, keys in KEYS.items():
+            changed = changes.where(F.col("report") == name)
+            owned = changed.select(*[F.col(c).alias(k) for c, k in zip(("time_start", "time_end"), keys)]).distinct()
+            store._replace(name, recomputed.read(name).join(owned, list(keys), "left_semi"), owned)
+    return changes
 
 
 def _visible(segments: DataFrame, window_cuts: DataFrame, on: list) -> DataFrame:

@@ -114,12 +114,21 @@ def report_exists(spark: SparkSession, folder: str, store_path: str | None = Non
 
 
 def scheduled_refresh(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
-    """Replay the run log on an empty store; returns the final stored state as one long table."""
+    """Replay the run log on a store, empty unless given; returns the final stored state as one long table."""
     store = ReportStore(spark, store_path or work_dir(spark, "reports"))
     report_store.replay_runs(store, page_log(spark, folder), table(spark, folder, "refresh_runs"))
     return store.long_table()
 
 
+def correct_stale_reports(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Replay the run log, then correct the stored reports for rows that arrived later; returns every changed report row."""
+    store = ReportStore(spark, store_path or work_dir(spark, "reports"))
+    log, runs = page_log(spark, folder), table(spark, folder, "refresh_runs")
+    report_store.replay_runs(store, log, runs)
+    resolved = resolved_pages(spark, folder, REPORT_COLUMNS)
+    return report_store.correct_reports(store, resolved, runs, work_dir(spark, "report-changes"))
+
+
 def backfill_reports(
     spark: SparkSession,
     folder: str,

@@ -9,6 +9,7 @@ from pagepulse.operators.resolve import latest_by_key as resolve_latest
 from pagepulse.plans import compaction
 from pagepulse.plans.common import MERGE_CUTOFF_BATCH, SCAN_END, SCAN_START, page_log
 from pagepulse.session import use_utc, work_dir
+from pagepulse.sources.storage import read_stored, write_table
 from pagepulse.sources.tables import read_page_creates, table_path
 
 
@@ -38,3 +39,13 @@ def merge_new_batches(
     compaction.compact_page_creates(log.where(F.col("ingest_batch") <= cutoff_batch), path)
     merged = compaction.merge_new_batches(spark, path, log.where(F.col("ingest_batch") > cutoff_batch))
     return merged.drop("event_date")
+
+
+def export_page_creates(
+    spark: SparkSession, folder: str, fmt: str = "json", options: dict[str, str] | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Export the resolved table in a file format chosen by name (JSON lines by default); returns the export read back."""
+    rows = resolve_latest(page_log(spark, folder))
+    out = out_path or work_dir(spark, "export")
+    write_table(rows, out, fmt, options)
+    return read_stored(spark, out, rows.schema, fmt, options)
