@@ -118,14 +118,14 @@ def answer_top_users_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_pages_by_user_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged pages-by-user request answered in one job."""
+    """The pages of every user id that a logged pages-by-user request names, each user once."""
     return requests.answer_pages_by_user(
         table(spark, folder, "api_requests"), resolved_pages(spark, folder, ["user_id", "title", "domain"])
     )
 
 
 def answer_active_users_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged active-users request answered in one job."""
+    """The active users of every time range that a logged active-users request asks for, each range once."""
     log = page_log(spark, folder)
     # Every store key keeps its hour, so the log's hour span is the resolved table's (one column scan).
     span = log.agg(F.min("event_hour"), F.max("event_hour")).first()

@@ -1,4 +1,4 @@
--- Every pages-by-user request with a user id: the resolved pages of that user id.
+-- The resolved pages of every user id that a pages-by-user request names.
 WITH resolved AS (
     SELECT * FROM page_creates
     QUALIFY row_number() OVER (
@@ -6,6 +6,5 @@ WITH resolved AS (
         ORDER BY ingest_batch DESC, event_id DESC NULLS LAST, domain DESC NULLS LAST, title DESC NULLS LAST,
                  user_id DESC NULLS LAST, user_name DESC NULLS LAST, is_bot DESC NULLS LAST) = 1
 )
-SELECT q.request_id, r.page_id, r.title, r.domain, r.created_at
-FROM api_requests q JOIN resolved r ON r.user_id = q.user_id
-WHERE q.endpoint = '/category-b/pages-by-user'
+SELECT user_id, page_id, title, domain, created_at FROM resolved
+WHERE user_id IN (SELECT user_id FROM api_requests WHERE endpoint = '/category-b/pages-by-user')

@@ -1,69 +1,77 @@
 """Page creations per site in one-hour event-time windows, counted while messages stream in.
 
 An event is identified by ``(created_at, page_id, domain)``: a message sent
-twice counts once. Events count however late they arrive, so there is no
-watermark; the de-duplication keys and the per-hour counts live in the state
-store, which the checkpoint persists. Use the RocksDB state store provider on
-a cluster so the de-duplication state can exceed executor memory.
-
-The running result is small (hours times sites), so each micro-batch
-rewrites it whole (``complete`` mode) to the result folder.
+twice counts once. Events count however late they arrive, so nothing may be
+forgotten. Each micro-batch adds its events' identities to a table partitioned
+by hour and batch, then counts anew the hours it touched and replaces those in
+the table of counts. Both writes replace what an earlier attempt of the same
+batch left, and no streaming state grows with the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.session import use_utc
 from pagepulse.sources.messages import parse_messages
 
 EVENT_IDENTITY = ("created_at", "page_id", "domain")
 
 
-def hourly_event_counts(messages: DataFrame) -> DataFrame:
-    """``(window_start, window_end, domain, page_count)`` of distinct storable events with a site.
-
-    Every event counts however late it is, so the state keeps every event
-    identity.
-    """
+def counted_events(messages: DataFrame) -> DataFrame:
+    """The distinct identities of storable events with a site, and their ``hour`` (whole hours since 1970)."""
     rows = parse_messages(messages, keep=()).where(
         F.col("user_id").isNotNull()
         & F.col("page_id").isNotNull()
         & F.col("created_at").isNotNull()
         & F.col("domain").isNotNull()
     )
-    events = rows.select(*EVENT_IDENTITY)
-    events = events.dropDuplicates(list(EVENT_IDENTITY))
-    counts = events.groupBy(F.window("created_at", "1 hour").alias("w"), "domain").agg(
-        F.count(F.lit(1)).alias("page_count")
-    )
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "domain", "page_count"
-    )
+    hour = F.floor(F.unix_seconds("created_at") / 3600)
+    return rows.select(*EVENT_IDENTITY).distinct().withColumn("hour", hour)
 
 
-class _OverwriteResult:
-    def __init__(self, out: str):
-        self.out = out
+@dataclass
+class HourlyCounts:
+    """The table of counts under ``path``, with the identities of the events in it."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.out)
+    path: str
+
+    def _replace(self, rows: DataFrame, name: str, *parts: str) -> None:
+        writer = rows.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*parts).parquet(f"{self.path}/{name}")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = use_utc(batch.sparkSession)
+        if batch.isEmpty():
+            return
+        self._replace(counted_events(batch).withColumn("batch", F.lit(batch_id)), "events", "hour", "batch")
+        events = spark.read.schema("created_at TIMESTAMP, page_id BIGINT, domain STRING, hour BIGINT, batch BIGINT").parquet(
+            f"{self.path}/events"
+        )
+        touched = events.where(F.col("batch") == batch_id).select("hour").distinct()
+        distinct = events.join(touched, "hour", "left_semi").select("hour", *EVENT_IDENTITY).distinct()
+        self._replace(distinct.groupBy("hour", "domain").agg(F.count(F.lit(1)).alias("page_count")), "counts", "hour")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``(window_start, window_end, domain, page_count)`` of every window and site with an event."""
+        counts = spark.read.schema("domain STRING, page_count BIGINT, hour BIGINT").parquet(f"{self.path}/counts")
+        start = F.timestamp_seconds(F.col("hour") * 3600)
+        end = F.timestamp_seconds((F.col("hour") + 1) * 3600)
+        return counts.select(start.alias("window_start"), end.alias("window_end"), "domain", "page_count")
 
 
 def start_hourly_counts(
     messages: DataFrame,
-    out: str,
+    counts: HourlyCounts,
     checkpoint: str,
     available_now: bool = False,
     trigger: str = "10 seconds",
 ) -> StreamingQuery:
-    """Run the streamed counts; each micro-batch rewrites the whole (small) result folder."""
-    writer = (
-        hourly_event_counts(messages)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_OverwriteResult(out))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Run the streamed counts; ``available_now`` consumes what is there and stops."""
+    writer = messages.writeStream.foreachBatch(counts.write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.operators.resolve import latest_by_key, latest_for_keys, latest_matching
-from pagepulse.plans.report_store import ReportStore, replay_runs
+from pagepulse.operators.resolve import latest_by_key
+from pagepulse.plans.report_store import ReportStore, correct_reports, replay_runs
 from tests import random_log
 from tests.reference import multiset
 
@@ -120,3 +121,30 @@ def test_replay_matches_running_the_runs_in_turn(spark, scratch, seed):
     got = store.long_table()
     want = simulate_runs(as_utc(rows), as_utc(runs))
     assert multiset(got.columns, [tuple(r) for r in got.collect()]) == multiset(got.columns, want)
+
+
+def test_replaying_a_log_in_two_parts_equals_replaying_it_at_once(spark, scratch):
+    pages = spark.createDataFrame(random_log.page_rows(3, n=150, hours=18), random_log.LOG_SCHEMA)
+    runs = random_log.run_rows(3, hours=26)
+    # A start-up run right after the cut finds the window that the last run before it stored.
+    cut = next(i for i, r in enumerate(runs) if r[1] == "startup" and i > 8)
+    at_once, in_parts = ReportStore(spark, f"{scratch}/once"), ReportStore(spark, f"{scratch}/parts")
+    replay_runs(at_once, pages, spark.createDataFrame(runs, random_log.RUN_SCHEMA))
+    for part in (runs[:cut], runs[cut:]):
+        replay_runs(in_parts, pages, spark.createDataFrame(part, random_log.RUN_SCHEMA))
+    rows = [multiset(df.columns, [tuple(r) for r in df.collect()]) for df in (at_once.long_table(), in_parts.long_table())]
+    assert rows[0] == rows[1]
+
+
+def test_corrected_reports_equal_runs_that_saw_every_row(spark, scratch):
+    rows, runs = random_log.page_rows(4, n=150, hours=18), random_log.run_rows(4, hours=26)
+    pages, log = spark.createDataFrame(rows, random_log.LOG_SCHEMA), spark.createDataFrame(runs, random_log.RUN_SCHEMA)
+    store = ReportStore(spark, f"{scratch}/store")
+    replay_runs(store, pages, log)
+    resolved = latest_by_key(pages, columns=["domain", "is_bot", "user_id", "user_name", "title"])
+    assert correct_reports(store, resolved, log, f"{scratch}/changes").count() > 0
+    got = store.long_table()
+    early = [r[:10] + (random_log.START,) for r in rows]
+    want = simulate_runs(as_utc(early), as_utc(runs))
+    assert multiset(got.columns, [tuple(r) for r in got.collect()]) == multiset(got.columns, want)
+    assert correct_reports(store, resolved, log, f"{scratch}/again").count() == 0

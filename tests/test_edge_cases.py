@@ -99,7 +99,7 @@ def test_selective_lookup_equals_full_resolution(log, resolved):
     assert direct == scoped == [2, 6, 8]
 
 
-def test_batch_active_users_equal_one_lookup_per_request(spark, log, resolved):
+def test_batch_active_users_equal_one_lookup_per_range(spark, log, resolved):
     from pagepulse.operators.requests import ACTIVE_USERS, answer_active_users
 
     ranges = [
@@ -122,12 +122,13 @@ def test_batch_active_users_equal_one_lookup_per_request(spark, log, resolved):
     )
     got = {}
     for r in answer_active_users(requests, resolved).collect():
-        got.setdefault(r.request_id, set()).add((r.user_id, r.user_name, r.page_count))
-    for i, (s, e) in enumerate(ranges):
+        got.setdefault((r.start_time, r.end_time), set()).add((r.user_id, r.user_name, r.page_count))
+    for s, e in ranges:
         want = set() if s is None else {
             (r.user_id, r.user_name, r.page_count) for r in lookups.active_users(log, s, e).collect()
         }
-        assert got.get(i, set()) == want, (s, e)
+        key = (s and datetime.fromisoformat(s), datetime.fromisoformat(e))
+        assert got.get(key, set()) == want, (s, e)
 
 
 def test_key_collisions(log):

@@ -91,12 +91,12 @@ def test_streamed_hourly_counts_survive_a_restart_with_replayed_records(spark, s
     landing = f"{scratch}/landing"
     messages = edge_feed.topic_messages(spark).drop("batch")
     messages.write.parquet(f"{landing}/part=1")
-    out, checkpoint = f"{scratch}/counts", f"{scratch}/checkpoint"
+    counts, checkpoint = hourly.HourlyCounts(f"{scratch}/counts"), f"{scratch}/checkpoint"
 
     def run():
         source = stream_ingest.read_messages(spark, fmt="parquet", path=f"{landing}/*")
-        hourly.start_hourly_counts(source, out, checkpoint, available_now=True).awaitTermination()
-        return sorted((r.window_start.strftime("%H:%M"), r.domain, r.page_count) for r in spark.read.parquet(out).collect())
+        hourly.start_hourly_counts(source, counts, checkpoint, available_now=True).awaitTermination()
+        return sorted((r.window_start.strftime("%H:%M"), r.domain, r.page_count) for r in counts.read(spark).collect())
 
     first = run()
     messages.write.parquet(f"{landing}/part=2")  # every record again, as a replay
