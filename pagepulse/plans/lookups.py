@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.time import utc_instant
 from pagepulse.operators import lookups, requests, resolve, responses
 from pagepulse.plans.common import (
     ACTIVE_END,
@@ -16,6 +19,8 @@ from pagepulse.plans.common import (
     resolved_pages,
     table,
 )
+from pagepulse.session import use_utc
+from pagepulse.sources.tables import read_page_creates, table_path
 
 
 def list_domains(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +50,10 @@ def page_detail(spark: SparkSession, folder: str, page_id: int = PAGE_ID) -> Dat
 
 def active_users(spark: SparkSession, folder: str, start: str = ACTIVE_START, end: str = ACTIVE_END) -> DataFrame:
     """Pages per user id in a closed time range, with the first name seen."""
-    return lookups.active_users(page_log(spark, folder), start, end)
+    use_utc(spark)
+    after_end = utc_instant(end) + timedelta(microseconds=1)  # the range includes its end
+    log = read_page_creates(spark, table_path(folder, "page_creates"), start, after_end)
+    return lookups.active_users(log, start, end)
 
 
 def renamed_users(spark: SparkSession, folder: str) -> DataFrame:
