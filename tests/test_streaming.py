@@ -23,6 +23,22 @@ def test_stream_ingest_stores_every_storable_message(spark, sf001, scratch):
     assert {r.reason: r.messages for r in per_reason} == counts
 
 
+def test_stream_ingest_takes_bounded_micro_batches_in_arrival_order(spark, data_dir, scratch):
+    from pagepulse.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    streams.stream_ingest(spark, folder, run_dir=scratch, max_per_batch=40)
+    place = ["topic_partition", "msg_offset"]
+    stored = spark.read.parquet(f"{scratch}/page_creates").select(*place, "ingest_batch")
+    rejected = spark.read.parquet(f"{scratch}/rejects").select(*place, "ingest_batch")
+    records = read_table(spark, folder, "topic_messages").select("msg_time", *place)
+    rows = records.join(stored.union(rejected), place).orderBy("msg_time", *place).collect()
+    batches = [r.ingest_batch for r in rows]
+    assert len(rows) == records.count()
+    assert max(batches.count(b) for b in set(batches)) <= 40
+    assert batches == sorted(batches) and len(set(batches)) > 1
+
+
 def test_stream_feed_decode_equals_batch(spark, sf001, scratch):
     streamed = streams.stream_feed_decode(spark, sf001, run_dir=scratch)
     batch = ingest.feed_decode(spark, sf001)
