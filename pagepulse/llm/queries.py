@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import bpe, exact_dedup, line_dedup, minhash, packing, quality, sharding, token_counts, vector_dedup, warc
+from pagepulse.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    line_dedup,
+    minhash,
+    packing,
+    passages,
+    quality,
+    resampling,
+    sharding,
+    token_counts,
+    vector_dedup,
+    warc,
+)
 from pagepulse.llm.storage import scratch_folder, share_package
 
 
@@ -87,3 +101,20 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's links to similar ones and its group, of which the smallest id stays."""
     return vector_dedup.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source's documents in every order, alone and after each other."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, filter_audit.document_filters(F.col("text")))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn for their likeness to the benchmark texts."""
+    return resampling.importance_sample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words before and after removing passages of 35 words or more that occur twice, with the kept text's hash."""
+    cut = passages.drop_repeated_passages(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
