@@ -13,8 +13,10 @@ from pagepulse.llm.storage import small_side, stored
 
 MIN_CHARS = 40
 MIN_DOCS = 5
-#: A line with more than this share of all long lines has its documents counted apart.
-HOT_SHARE = 1 / 200
+#: A line found more often has its documents counted apart, as do at most ``MOST_HOT`` of the commonest lines.
+HOT_LINES, MOST_HOT = 5000, 100_000
+#: How many of such a line's occurrences a sample holds on average.
+SAMPLED = 50
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -42,11 +44,15 @@ def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _hot_hashes(lines: DataFrame) -> list[int]:
-    """Hashes that hold more than ``HOT_SHARE`` of all lines: such a hash fills two quantiles in a row."""
-    steps = int(2 / HOT_SHARE)
-    cuts = lines.agg(F.percentile_approx("hash", [i / steps for i in range(steps + 1)], 20 * steps)).first()[0] or []
-    return sorted({a for a, b in zip(cuts, cuts[1:]) if a == b})
+def _hot_hashes(lines: DataFrame) -> DataFrame:
+    """Hashes of lines so common that no task should take all their occurrences.
+
+    A sample finds them. It decides only how a line is counted, so a line near
+    the limit may go either way.
+    """
+    limit = max(HOT_LINES, lines.count() // MOST_HOT)
+    sample = lines.sample(min(1.0, SAMPLED / limit), seed=0)
+    return stored(sample.groupBy("hash").count().where(F.col("count") >= SAMPLED // 2).select("hash"), "hot-lines")
 
 
 def recurring_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -60,12 +66,11 @@ def recurring_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
     """
     lines = stored(_long_lines(docs, min_chars), "line-hashes")
     hot = _hot_hashes(lines)
-    is_hot = F.col("hash").isin(hot) if hot else F.lit(False)
 
     # A task streams a range of hashes, each hash's lines from the last document to the first.
     order = [F.desc_nulls_last("doc_id"), F.asc("position")]
     ranged = (
-        lines.where(~is_hot)
+        lines.join(F.broadcast(hot), "hash", "left_anti")
         .repartitionByRange("hash", "check")
         .sortWithinPartitions("hash", "check", *order)
     )
@@ -79,15 +84,16 @@ def recurring_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
     dropped = usual.where((F.col("docs") >= min_docs) & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
     columns = ["doc_id", "version", "position"]
     dropped = dropped.select(columns)
-    if hot:
+    if not hot.isEmpty():
         # Few hashes with very many lines each: count them with partial sums, and leave the lines where they are.
+        hot_lines = lines.join(F.broadcast(hot), "hash", "left_semi")
         totals = (
-            lines.where(is_hot)
+            hot_lines
             .groupBy("hash", "check")
             .agg(F.count_distinct(F.struct("doc_id")).alias("docs"), F.max("doc_id").alias("keeper"))
             .where(F.col("docs") >= min_docs)
         )
-        hot_lines = lines.where(is_hot).join(F.broadcast(totals), ["hash", "check"])
+        hot_lines = hot_lines.join(F.broadcast(totals), ["hash", "check"])
         dropped = dropped.union(hot_lines.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).select(columns))
 
     # Rows that repeat both id and text report each position several times.
@@ -109,20 +115,15 @@ def drop_recurring_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs:
     are replaced. A document that loses no line keeps its text as it is, null
     included. One that loses all lines has an empty text.
     """
-    runs = stored(recurring_lines(docs, min_chars, min_docs), "keep-runs").select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("n_dropped").alias("_dropped"), F.col("keep_runs").alias("_runs")
-    )
-    lines = text_lines(F.col("text"))
-    kept = F.array_join(F.flatten(F.transform("_runs", lambda r: F.slice(lines, r["start"], r["length"]))), "\n")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    return (
-        docs.join(small_side(runs, F.size("_runs") * 32 + 64), same, "left")
-        .withColumns(
-            {
-                "n_lines": F.size(lines).cast("long"),
-                "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-                "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept),
-            }
-        )
-        .drop("_id", "_version", "_dropped", "_runs")
-    )
+    runs = stored(recurring_lines(docs, min_chars, min_docs), "keep-runs")
+    lines = text_lines(docs["text"])
+    kept = F.array_join(F.flatten(F.transform(runs["keep_runs"], lambda r: F.slice(lines, r["start"], r["length"]))), "\n")
+    same = docs["doc_id"].eqNullSafe(runs["doc_id"]) & (F.xxhash64(docs["text"]) == runs["version"])
+    new = {
+        "text": F.when(runs["keep_runs"].isNull(), docs["text"]).otherwise(kept),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dropped": F.coalesce(runs["n_dropped"], F.lit(0)).cast("long"),
+    }
+    columns = {name: docs[name] for name in docs.columns} | new
+    joined = docs.join(small_side(runs, F.size("keep_runs") * 32 + 64), same, "left")
+    return joined.select(*[column.alias(name) for name, column in columns.items()])

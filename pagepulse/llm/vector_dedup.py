@@ -97,14 +97,28 @@ def compare_blocks(left: pd.DataFrame, right: pd.DataFrame, least: float) -> pd.
     return found[(found["links"] > 0) | (found["root"] < found["vec_id"])]
 
 
+def cell_centres(vectors: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """For each length of the vectors, the number of its first cell and the centres of its cells."""
+    found, cells = {}, 0
+    for length, count in sorted(vectors.groupBy(F.size("embedding")).count().collect()):
+        centres = np.eye(1, length)
+        if count > CELL_ROWS:
+            alike = vectors.where(F.size("embedding") == length).orderBy("hash", "check")
+            training = alike.limit(TRAINING_ROWS).select("embedding").toPandas()["embedding"]
+            centres = spherical_kmeans(_units(training), min(MAX_CELLS, -(-count // CELL_ROWS)))
+        found[length] = cells, centres
+        cells += len(centres)
+    return found
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     """Link embeddings (``vec_id``, ``embedding``) with a cosine of at least ``least``, a positive number.
 
     Returns vec_id, n_links (other rows linked to it), component_id (the smallest
     id that links lead to) and kept, one row per row. Vectors that are null,
-    empty, zero, or hold null or non-finite numbers link with nothing, nor do
-    those of another length than most. Neither do rows without an id, which have
-    no component and are kept.
+    empty, zero, or hold null or non-finite numbers link with nothing. Vectors of
+    different lengths don't link. Neither do rows without an id, which have no
+    component and are kept.
     """
     rows = stored(
         vectors.select(
@@ -115,28 +129,25 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFra
     )
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     # Equal vectors are compared once, however many there are.
     distinct = stored(
-        usable.where(F.size("embedding") == (lengths.n if lengths else 0))
-        .groupBy("hash", "check")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
+        usable.groupBy("hash", "check").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         "distinct-vectors",
     )
-    count = distinct.count()
-    training = distinct.orderBy("hash", "check").limit(TRAINING_ROWS).select("embedding").toPandas()["embedding"]
-    centres = spherical_kmeans(_units(training), min(MAX_CELLS, -(-count // CELL_ROWS))) if count else np.zeros((1, 1))
+    centres = cell_centres(distinct)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for start in range(0, len(whole), 1000):
-                batch = whole.iloc[start : start + 1000]
-                units = _units(batch["embedding"])
-                own, reach = cells_in_reach(units, centres, least)
-                # Of two cells that links can join, vectors of the first visit the second.
-                cells = [np.flatnonzero(x[home:]) + home for x, home in zip(reach, own)]
-                data = {"unit": [x.tobytes() for x in units], "own": own, "cells": cells}
-                yield pd.DataFrame({"vec_id": batch["vec_id"], "copies": batch["copies"], **data})
+                part = whole.iloc[start : start + 1000]
+                for length, batch in part.groupby(part["embedding"].str.len()):
+                    units = _units(batch["embedding"])
+                    first, known = centres[length]
+                    own, reach = cells_in_reach(units, known, least)
+                    # Of two cells that links can join, vectors of the first visit the second.
+                    cells = [np.flatnonzero(x[home:]) + home + first for x, home in zip(reach, own)]
+                    data = {"unit": [x.tobytes() for x in units], "own": own + first, "cells": cells}
+                    yield pd.DataFrame({"vec_id": batch["vec_id"], "copies": batch["copies"], **data})
 
     assigned = stored(distinct.select("vec_id", "copies", "embedding").mapInPandas(assign, "vec_id long, copies long, unit binary, own int, cells array<int>"), "cells")
     # At most one row per cell, and cells are bounded.

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagepulse.llm import line_dedup
 from pagepulse.llm.line_dedup import drop_recurring_lines
@@ -31,21 +32,30 @@ def found(docs, **options):
     return Counter(map(tuple, rows))
 
 
-@pytest.mark.parametrize("hot_share", [1 / 200, 1e-3, 1])
-def test_same_lines_go_as_by_a_dictionary(spark, monkeypatch, hot_share):
-    monkeypatch.setattr(line_dedup, "HOT_SHARE", hot_share)
+@pytest.mark.parametrize("hot_lines", [5000, 10])
+def test_same_lines_go_as_by_a_dictionary(spark, monkeypatch, hot_lines):
+    monkeypatch.setattr(line_dedup, "HOT_LINES", hot_lines)
     rows = [*document_rows(), *((100 + i, f"{i}\n{LONG * 2}\n{'other ' * 9}{i % 4}", None, None, None) for i in range(40))]
     assert found(documents(spark, rows)) == Counter(expected(rows))
 
 
+def test_a_line_with_half_of_all_rows_is_counted_apart(spark):
+    texts = F.when(F.col("id") % 2 == 0, F.lit(LONG)).otherwise(F.concat(F.lit(LONG), F.col("id")))
+    lines = line_dedup._long_lines(spark.range(40_000).select(F.col("id").alias("doc_id"), texts.alias("text")), 40)
+    common = spark.range(1).select(F.xxhash64(F.lit(LONG.lower()))).first()[0]
+    assert [r.hash for r in line_dedup._hot_hashes(lines).collect()] == [common]
+
+
 def test_rows_that_repeat_an_id_with_other_texts_are_cut_apart(spark):
     rows = [(i, f"{LONG}\n{i}", None, None, None) for i in range(6)] + [(0, f"own first line\n{LONG}", None, None, None)]
     assert found(documents(spark, rows)) == Counter(expected(rows))
 
 
 def test_other_columns_stay(spark):
-    docs = documents(spark)
-    assert set(drop_recurring_lines(docs).columns) == {*docs.columns, "n_dropped"}
+    docs = documents(spark).withColumns({"_id": F.lit(7), "runs": F.struct("doc_id"), "keep_runs": F.lit(8)})
+    cut = drop_recurring_lines(docs)
+    assert set(cut.columns) == {*docs.columns, "n_dropped"}
+    assert set(map(tuple, cut.select("_id", "keep_runs").collect())) == {(7, 8)}
 
 
 def test_no_documents(spark):
