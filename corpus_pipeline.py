@@ -15,21 +15,25 @@ from pagepulse.llm.storage import share_package, small_side, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; null and empty texts are scored like others."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return docs.where(quality_scorer(docs, labels) >= KEEP_SCORE)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts; every document stays."""
-    cut = drop_recurring_lines(docs)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    """Take recurring lines out of the texts; every row stays, with its other columns as they are but n_chars."""
+    cut = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(columns["n_chars"])
+    return cut.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all but one document of each group of near duplicates."""
+    """Drop all but one document of each group of near duplicates.
+
+    Rows that repeat the id of the one that stays are rows of one document, and stay too.
+    """
     dropped = stored(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "near-copies")
     return docs.join(small_side(dropped, 40), "doc_id", "left_anti").select(docs.columns)
 
