@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagepulse.operators.graphs import linked_groups
+from pagepulse.sources.storage import kept_until_exit
+
 BURST_GAP = "INTERVAL 1 HOUR"
 
 
@@ -60,11 +63,19 @@ def site_creator_overlap(resolved: DataFrame) -> DataFrame:
     out. Creators with the same set of sites are counted together, and each
     distinct set is turned into pairs once.
     """
+    return _overlaps(_site_sets(resolved))
+
+
+def _site_sets(resolved: DataFrame) -> DataFrame:
+    """How many people belong to each distinct set of ``sites``."""
     named = resolved.where(F.col("user_name") != "")
     people = named.groupBy("user_name").agg(
         F.max(F.coalesce("is_bot", F.lit(False))).alias("is_bot"), F.array_sort(F.collect_set("domain")).alias("sites")
     )
-    site_sets = people.where(~F.col("is_bot")).groupBy("sites").agg(F.count(F.lit(1)).alias("people"))
+    return people.where(~F.col("is_bot")).groupBy("sites").agg(F.count(F.lit(1)).alias("people"))
+
+
+def _overlaps(site_sets: DataFrame) -> DataFrame:
     per_site = site_sets.select(F.explode("sites").alias("domain"), "people").groupBy("domain").agg(
         F.sum("people").alias("creators")
     )
@@ -82,3 +93,42 @@ def site_creator_overlap(resolved: DataFrame) -> DataFrame:
         either.alias("either_creators"),
         (F.col("shared_creators") / either).alias("overlap"),
     )
+
+
+def site_communities(resolved: DataFrame) -> DataFrame:
+    """Sites grouped by the people they share: ``(domain, closest_domain, community, site_count)``.
+
+    Each site is linked to the one with which it has the greatest overlap (among
+    equals the most shared creators, then the first by name). Linked sites form
+    a community, named after its first site.
+    """
+    site_sets = kept_until_exit(_site_sets(resolved), "site-sets")
+    pairs = _overlaps(site_sets)
+    entry = lambda domain, other: pairs.select(F.col(domain).alias("domain"), F.col(other).alias("other"), "overlap", "shared_creators")
+    both = entry("domain_a", "domain_b").unionByName(entry("domain_b", "domain_a"))
+    nearest = F.min(F.struct(-F.col("overlap"), -F.col("shared_creators"), "other"))["other"]
+    closest = kept_until_exit(both.groupBy("domain").agg(nearest.alias("closest_domain")), "closest-sites")
+    sites = site_sets.select(F.explode("sites").alias("domain")).distinct()
+    placed = sites.join(closest, "domain", "left").join(linked_groups(closest), F.col("domain") == F.col("node"), "left")
+    placed = placed.select("domain", "closest_domain", F.coalesce("first", "domain").alias("community"))
+    sizes = placed.groupBy("community").agg(F.count(F.lit(1)).alias("site_count"))
+    return placed.join(sizes, "community").select("domain", "closest_domain", "community", "site_count")
+
+
+def creator_identities(log: DataFrame) -> DataFrame:
+    """Accounts of one person across sites and renames: ``(domain, user_id, person, account_count)``.
+
+    An account is a user id on a site. Accounts that ever bore the same name are
+    one person's, through chains of any length; ``person`` is the first of the
+    person's names. Takes the append log, since superseded rows name people too.
+    """
+    named = log.where((F.col("user_name") != "") & F.col("domain").isNotNull())
+    accounts = named.groupBy("domain", "user_id").agg(F.min("user_name").alias("name"), F.max("user_name").alias("last"))
+    accounts = kept_until_exit(accounts, "accounts")
+    renamed = accounts.where("name <> last").select("domain", "user_id", "name")
+    # Only accounts with several names link names, and each links its names to the first of them.
+    links = named.join(renamed, ["domain", "user_id"]).where("user_name <> name").select("name", "user_name").distinct()
+    people = linked_groups(links)
+    found = accounts.join(people, F.col("name") == F.col("node"), "left").select("domain", "user_id", F.coalesce("first", "name").alias("person"))
+    sizes = found.groupBy("person").agg(F.count(F.lit(1)).alias("account_count"))
+    return found.join(sizes, "person").select("domain", "user_id", "person", "account_count")

@@ -20,9 +20,11 @@ REFRESH_AS_OFS = ("2026-03-09 18:30:00", "2026-03-09 19:30:00", "2026-03-09 18:3
 USER_ID = 18804
 DOMAIN = "en.encyclopedia.example"
 PAGE_ID = 200000001
+ERASED_USER = "Mireval"
 ACTIVE_START, ACTIVE_END = "2026-03-08 00:00:00", "2026-03-10 00:00:00"
 SCAN_START, SCAN_END = "2026-03-05 00:00:00", "2026-03-07 00:00:00"
 FIRST_WINDOW_START, LAST_WINDOW_START = "2026-03-02 00:00:00", "2026-03-15 18:00:00"
+SPAN_DAYS, SPAN_END = 14, "2026-03-16 00:00:00"
 FIRST_BACKFILL_AS_OF, LAST_BACKFILL_AS_OF = "2026-03-02 07:00:00", "2026-03-16 01:00:00"
 # Micro-batches are 10-second slots since 2026-03-02 00:00; slot 60480 starts at 2026-03-09 00:00.
 MERGE_CUTOFF_BATCH = 60480

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators.resolve import WRITE_ORDER, latest_by_key
-from pagepulse.schemas import PAGE_CREATES_COLUMNS
+from pagepulse.schemas import PAGE_CREATES_COLUMNS, PAGE_CREATES_SCHEMA
+from pagepulse.sources.storage import read_stored
 
 
 def with_event_date(df: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def write_by_date(rows: DataFrame, path: str) -> None:
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*PAGE_CREATES_COLUMNS, "event_date")
+    """The compacted table; empty when nothing was written yet."""
+    return read_stored(spark, path, f"{PAGE_CREATES_SCHEMA}, event_date DATE")
 
 
 def compact_page_creates(log: DataFrame, path: str, order: Sequence[str] = WRITE_ORDER) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse.plans.common import table
 from pagepulse.session import work_dir
 from pagepulse.sources import feed, messages
+from pagepulse.sources.storage import read_stored
 
 
 def feed_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def feed_to_page_rows(spark: SparkSession, folder: str, table_path: str | None =
     out = table_path or work_dir(spark, "feed-rows")
     rows = feed.feed_to_page_rows(table(spark, folder, "feed_lines"))
     rows.withColumn("event_date", F.to_date("created_at")).write.mode("append").partitionBy("event_date").parquet(out)
-    return spark.read.parquet(out).drop("event_date")
+    return read_stored(spark, out, T.StructType([*rows.schema.fields, T.StructField("event_date", T.DateType())])).drop("event_date")
 
 
 def feed_lost_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,8 +33,8 @@ from pagepulse.functions.time import REPORT_HOURS, hours_between, report_window,
 from pagepulse.operators import reports
 from pagepulse.operators.resolve import latest_by_key
 from pagepulse.operators.rolling import window_hours, window_starts, windowed_bot_stats, windowed_top_users
-from pagepulse.schemas import STORE_KEY
-from pagepulse.sources.storage import FORMAT, folder_for_run, kept_for_run, lossless, read_stored
+from pagepulse.schemas import REPORT_LONG_SCHEMA, STORE_KEY
+from pagepulse.sources.storage import FORMAT, kept_for_run, lossless, path_exists, read_stored
 
 STORE_KEY_COLUMNS = list(STORE_KEY)
 
@@ -90,23 +90,17 @@ class ReportStore:
         return f"{self.path}/{name}"
 
     def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.table_path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, self.table_path(name))
 
     def _stored(self, name: str) -> DataFrame:
         """Every stored row, marker rows included; empty when never written."""
-        schema = SCHEMAS[name]
-        if not self._exists(name):
-            return self.spark.createDataFrame([], schema)
-        return read_stored(self.spark, self.table_path(name), schema, self.fmt, self.options)
+        return read_stored(self.spark, self.table_path(name), SCHEMAS[name], self.fmt, self.options)
 
     def read(self, name: str) -> DataFrame:
         """A stored table without marker rows."""
         return self._stored(name).where(F.col(VALUE_COLUMN[name]).isNotNull())
 
-    def _replace(self, name: str, rows: DataFrame, owned: DataFrame) -> None:
+    def replace_table(self, name: str, rows: DataFrame, owned: DataFrame) -> None:
         """Replace the ``owned`` keys of table ``name`` by ``rows``."""
         schema = SCHEMAS[name]
         keys = list(KEYS[name])
@@ -138,9 +132,9 @@ class ReportStore:
         ``hourly``, ``bots`` and ``top`` hold the new rows of exactly those
         hours and windows.
         """
-        self._replace(HOURLY, hourly, hours)
-        self._replace(BOT, bots, windows)
-        self._replace(TOP, top, windows)
+        self.replace_table(HOURLY, hourly, hours)
+        self.replace_table(BOT, bots, windows)
+        self.replace_table(TOP, top, windows)
 
     # Reads by key, as the service does them.
 
@@ -176,38 +170,33 @@ class ReportStore:
 
     def long_table(self) -> DataFrame:
         """The three tables as one long table: ``report, time_start, time_end, domain, user_id, user_name, page_count, page_titles``."""
-        null = lambda t: F.lit(None).cast(t)
-        hourly = self.read(HOURLY).select(
-            F.lit(HOURLY).alias("report"),
-            F.col("hour_bucket").alias("time_start"),
-            (F.col("hour_bucket") + F.expr("INTERVAL 1 HOUR")).alias("time_end"),
-            "domain",
-            null("bigint").alias("user_id"),
-            null("string").alias("user_name"),
-            "page_count",
-            null("array<string>").alias("page_titles"),
-        )
-        bots = self.read(BOT).select(
-            F.lit(BOT).alias("report"),
-            "time_start",
-            "time_end",
-            "domain",
-            null("bigint").alias("user_id"),
-            null("string").alias("user_name"),
-            F.col("created_by_bots").alias("page_count"),
-            null("array<string>").alias("page_titles"),
-        )
-        top = self.read(TOP).select(
-            F.lit(TOP).alias("report"),
-            "time_start",
-            "time_end",
-            null("string").alias("domain"),
-            "user_id",
-            "user_name",
-            "page_count",
-            "page_titles",
-        )
-        return hourly.unionByName(bots).unionByName(top)
+        return long_form(*[self.read(name) for name in KEYS]).drop("user_rank")
+
+
+def long_form(hourly: DataFrame, bots: DataFrame, top: DataFrame) -> DataFrame:
+    """The rows of the three reports as one table, with the columns that a report lacks null."""
+    columns = (*REPORT_LONG_SCHEMA.fields, TOP_SCHEMA["user_rank"])
+    names = {
+        HOURLY: {"time_start": "hour_bucket"},
+        BOT: {"page_count": "created_by_bots"},
+        TOP: {},
+    }
+    parts = []
+    for (report, renamed), rows in zip(names.items(), (hourly, bots, top)):
+        own = {"report": F.lit(report), "time_end": F.expr("hour_bucket + INTERVAL 1 HOUR")} if report == HOURLY else {"report": F.lit(report)}
+        value = lambda c: own.get(c, F.col(renamed.get(c, c)) if renamed.get(c, c) in rows.columns else F.lit(None))
+        parts.append(rows.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in columns]))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def report_rows(long_rows: DataFrame, report: str) -> DataFrame:
+    """The rows of one report from the long form, with that report's columns."""
+    rows = long_rows.where(F.col("report") == report)
+    if report == HOURLY:
+        return rows.select(F.col("time_start").alias("hour_bucket"), "domain", "page_count")
+    if report == BOT:
+        return rows.select("time_start", "time_end", "domain", F.col("page_count").alias("created_by_bots"))
+    return rows.select("time_start", "time_end", "user_rank", "user_id", "user_name", "page_count", "page_titles")
 
 
 def refresh_reports(store: ReportStore, resolved: DataFrame, as_of: str | datetime, skip_existing: bool = False) -> bool:
@@ -246,10 +235,14 @@ def store_windows(store: ReportStore, rows: DataFrame, starts: DataFrame, hours:
     starts = starts.select("time_start").distinct()
     covered = window_hours(starts, hours)
     owned_hours = covered.select(F.col("event_hour").alias("hour_bucket")).distinct()
-    hourly = reports.hourly_domain_counts(rows).join(owned_hours, "hour_bucket", "left_semi")
-    bots = windowed_bot_stats(rows, starts, hours)
-    top = windowed_top_users(rows, starts, hours=hours)
-    store.replace(hourly, bots, top, owned_hours, covered.select("time_start", "time_end").distinct())
+    store.replace(*window_reports(rows, starts, hours), owned_hours, covered.select("time_start", "time_end").distinct())
+
+
+def window_reports(rows: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hourly report of every hour that some window covers, and the bot and top-user reports of the windows."""
+    covered = window_hours(starts, hours).select(F.col("event_hour").alias("hour_bucket")).distinct()
+    hourly = reports.hourly_domain_counts(rows).join(covered, "hour_bucket", "left_semi")
+    return hourly, windowed_bot_stats(rows, starts, hours), windowed_top_users(rows, starts, hours=hours)
 
 
 def refresh_windows(store: ReportStore, resolved: DataFrame, starts: DataFrame, hours: int = REPORT_HOURS) -> None:
@@ -352,49 +345,6 @@ def replay_runs(store: ReportStore, pages: DataFrame, runs: DataFrame, hours: in
             )
 
 
-REPORT_IDENTITY = ("report", "time_start", "time_end", "domain", "user_id", "user_name")
-
-
-def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Report rows that are new, gone, or have another count or other titles: the identity, ``old_count``, ``new_count``."""
-    old, new = ~F.col("recomputed"), F.col("recomputed")
-    both = before.withColumn("recomputed", F.lit(False)).unionByName(after.withColumn("recomputed", F.lit(True)))
-    compared = both.groupBy(*REPORT_IDENTITY).agg(
-        F.max(F.when(old, F.col("page_count"))).alias("old_count"),
-        F.max(F.when(new, F.col("page_count"))).alias("new_count"),
-        F.max(F.when(old, F.col("page_titles"))).alias("old_titles"),
-        F.max(F.when(new, F.col("page_titles"))).alias("new_titles"),
-    )
-    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_titles").eqNullSafe(F.col("new_titles"))
-    return compared.where(~same).drop("old_titles", "new_titles")
-
-
-def correct_reports(
-    store: ReportStore, resolved: DataFrame, runs: DataFrame, changes_path: str, hours: int = REPORT_HOURS
-) -> DataFrame:
-    """Recompute what the log's ok runs cover from all rows, and replace the hours and windows that differ.
-
-    The changed report rows are written to ``changes_path`` before anything is
-    replaced, and returned. Hours and windows without a change stay as stored,
-    so correcting again finds and writes nothing.
-    """
-    starts = runs.where(F.col("status") == "ok").select(report_window_start(F.col("as_of"), hours).alias("time_start")).distinct()
-    covered = starts.select("time_start", F.explode(F.array(F.lit(BOT), F.lit(TOP))).alias("report")).unionByName(
-        window_hours(starts, hours).select(F.col("event_hour").alias("time_start"), F.lit(HOURLY).alias("report")).distinct()
-    )
-    with folder_for_run(store.spark, "recomputed") as folder:
-        recomputed = ReportStore(store.spark, folder)
-        refresh_windows(recomputed, resolved, starts, hours)
-        before = store.long_table().join(covered, ["report", "time_start"], "left_semi")
-        report_changes(before, recomputed.long_table()).write.mode("overwrite").parquet(changes_path)
-        changes = store.spark.read.parquet(changes_path)
-        for name, keys in KEYS.items():
-            changed = changes.where(F.col("report") == name)
-            owned = changed.select(*[F.col(c).alias(k) for c, k in zip(("time_start", "time_end"), keys)]).distinct()
-            store._replace(name, recomputed.read(name).join(owned, list(keys), "left_semi"), owned)
-    return changes
-
-
 def _visible(segments: DataFrame, window_cuts: DataFrame, on: list) -> DataFrame:
     cond = (F.col("from_index") <= F.col("cut_index")) & (F.col("cut_index") < F.col("to_index"))
     return segments.join(window_cuts, on).where(cond)

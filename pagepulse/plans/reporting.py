@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.time import report_window, report_window_end, report_window_start
 from pagepulse.operators import reports, resolve, responses, rolling
-from pagepulse.plans import report_store
+from pagepulse.plans import report_changes, report_store
 from pagepulse.plans.common import (
     AS_OF,
+    ERASED_USER,
     FIRST_BACKFILL_AS_OF,
     FIRST_WINDOW_START,
     LAST_BACKFILL_AS_OF,
@@ -22,6 +25,7 @@ from pagepulse.plans.common import (
 from pagepulse.plans.report_store import ReportStore
 from pagepulse.session import work_dir
 
+INCREMENTAL_COLUMNS = [*report_changes.REPORT_IDENTITY, "old_count", "new_count", "page_titles"]
 REPORT_COLUMNS = ["domain", "is_bot", "user_id", "user_name", "title"]
 
 
@@ -125,7 +129,46 @@ def correct_stale_reports(spark: SparkSession, folder: str, store_path: str | No
     log, runs = page_log(spark, folder), table(spark, folder, "refresh_runs")
     report_store.replay_runs(store, log, runs)
     resolved = resolved_pages(spark, folder, REPORT_COLUMNS)
-    return report_store.correct_reports(store, resolved, runs, work_dir(spark, "report-changes"))
+    changes = report_changes.correct_reports(store, resolved, runs, work_dir(spark, "report-changes"), log=log)
+    return changes.drop("page_titles")
+
+
+def incremental_reports(
+    spark: SparkSession, folder: str, first_start: str = FIRST_WINDOW_START, last_start: str = LAST_WINDOW_START, run_dir: str | None = None
+) -> DataFrame:
+    """Load each day's arrivals into a stored table and its reports; returns every report row that a load changes.
+
+    A second run on the same folder loads everything again and changes nothing.
+    """
+    base = run_dir or work_dir(spark, "incremental")
+    log, store = page_log(spark, folder), ReportStore(spark, f"{base}/reports")
+    runs = []
+    for day in report_changes.load_dates(log):
+        arrivals = log.where(F.to_date("ingested_at") == F.lit(day))
+        path = f"{base}/loads/{day}"
+        changes = report_changes.load_arrivals(store, f"{base}/page_creates.parquet", arrivals, path, first_start, last_start)
+        runs.append(changes.select(F.lit(day).alias("load_date"), *INCREMENTAL_COLUMNS))
+    empty = report_changes.report_changes(store.long_table(), store.long_table()).limit(0)
+    return reduce(DataFrame.unionByName, runs, empty.select(F.lit(None).cast("date").alias("load_date"), *INCREMENTAL_COLUMNS))
+
+
+def erase_creator(
+    spark: SparkSession,
+    folder: str,
+    user_name: str = ERASED_USER,
+    first_start: str = FIRST_WINDOW_START,
+    last_start: str = LAST_WINDOW_START,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Store the log and all reports, then erase one creator from them; returns every report row that changes."""
+    base = run_dir or work_dir(spark, "erasure")
+    store = ReportStore(spark, f"{base}/reports")
+    report_changes.store_log(page_log(spark, folder), f"{base}/log")
+    report_store.refresh_windows(
+        store, resolve.latest_by_key(report_changes.read_log(spark, f"{base}/log")), rolling.window_starts(spark, first_start, last_start)
+    )
+    changes = report_changes.erase_creator(store, f"{base}/log", user_name, f"{base}/changes", first_start, last_start)
+    return changes.drop("page_titles")
 
 
 def backfill_reports(

@@ -33,11 +33,11 @@ def compact_page_creates(spark: SparkSession, folder: str, out_path: str | None
 def merge_new_batches(
     spark: SparkSession, folder: str, cutoff_batch: int = MERGE_CUTOFF_BATCH, out_path: str | None = None
 ) -> DataFrame:
-    """Compact the batches up to ``cutoff_batch``, then merge the later ones in by key."""
+    """Compact the batches before ``cutoff_batch``, then merge that one and later ones in by key."""
     log = page_log(spark, folder)
     path = out_path or work_dir(spark, "compacted")
-    compaction.compact_page_creates(log.where(F.col("ingest_batch") <= cutoff_batch), path)
-    merged = compaction.merge_new_batches(spark, path, log.where(F.col("ingest_batch") > cutoff_batch))
+    compaction.compact_page_creates(log.where(F.col("ingest_batch") < cutoff_batch), path)
+    merged = compaction.merge_new_batches(spark, path, log.where(F.col("ingest_batch") >= cutoff_batch))
     return merged.drop("event_date")
 
 

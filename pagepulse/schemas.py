@@ -53,6 +53,11 @@ PAGE_CREATES_COLUMNS = (
     "ingested_at",
 )
 
+PAGE_CREATES_SCHEMA = (
+    "page_id BIGINT, event_id STRING, user_id BIGINT, domain STRING, title STRING, user_name STRING, is_bot BOOLEAN, "
+    "created_at TIMESTAMP, event_hour TIMESTAMP, ingest_batch BIGINT, ingested_at TIMESTAMP"
+)
+
 # The store key of the fact table. Neither domain nor event_id is part of it,
 # so two sites creating the same page id in the same second collide.
 STORE_KEY = ("event_hour", "created_at", "page_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.functions.events import is_json_text
+from pagepulse.functions.events import is_json_text, payload_event_id
 from pagepulse.sources.messages import parse_documents
 
 DATA_PREFIX = "data: "
@@ -20,14 +20,14 @@ ID_PREFIX = "id: "
 STRETCH_LINES = 100_000
 
 
-def decode_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(line_id, payload)`` for each ``data: `` line whose remainder is one JSON text.
+def decode_feed(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The ``keep`` columns and ``payload`` of each ``data: `` line whose remainder is one JSON text.
 
     The prefix test runs in the JVM and drops most lines; only candidate
     payloads reach the JSON check.
     """
     candidates = lines.where(F.col(line_col).startswith(DATA_PREFIX)).select(
-        "line_id", F.expr(f"substring({line_col}, {len(DATA_PREFIX) + 1})").alias("payload")
+        *keep, F.expr(f"substring({line_col}, {len(DATA_PREFIX) + 1})").alias("payload")
     )
     return candidates.where(is_json_text(F.col("payload")))
 
@@ -41,6 +41,21 @@ def payload_messages(payloads: DataFrame) -> DataFrame:
     )
 
 
+def distinct_event_messages(lines: DataFrame, expiry: str) -> DataFrame:
+    """One message per event of a stream of feed lines: ``(event_id, msg_key, msg_value)``.
+
+    Copies of an event have the same id. Those received within ``expiry`` of the
+    first one are left out, and then the event is forgotten, so the state holds two such spans
+    at most. Events without an id are all kept. Lines have to arrive in order, give or take ``expiry``; older ones are dropped.
+    """
+    events = decode_feed(lines, keep=("line_id", "received_at")).withColumn("event_id", payload_event_id(F.col("payload")))
+    known = F.struct("event_id", F.when(F.col("event_id").isNull(), F.col("line_id")).alias("line_id"))
+    once = events.withColumn("known", known).withWatermark("received_at", expiry).dropDuplicatesWithinWatermark(["known"])
+    return once.select(
+        "event_id", F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("payload"), "UTF-8").alias("msg_value")
+    )
+
+
 def feed_to_page_rows(lines: DataFrame) -> DataFrame:
     """Page-creation rows straight from feed lines; rows missing user, page id or time are dropped."""
     rows = parse_documents(decode_feed(lines), F.col("payload"), ("line_id",))

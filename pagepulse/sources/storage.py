@@ -46,10 +46,29 @@ def write_table(rows: DataFrame, path: str, fmt: str = FORMAT, options: dict[str
     rows.write.mode("overwrite").format(fmt).options(**lossless(fmt, options)).save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return modified_at(spark, path) is not None
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder was last written, in milliseconds; null if there is none."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(found).getModificationTime() if files.exists(found) else None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a mark."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
 def read_stored(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = FORMAT, options: dict[str, str] | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = FORMAT, options: dict[str, str] | None = None
 ) -> DataFrame:
-    """Read a table back with its types."""
+    """Read a table back with its types; one that was never written has no rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).options(**lossless(fmt, options, reading=True)).load(path)
 
 
@@ -74,3 +93,13 @@ def kept_for_run(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     with folder_for_run(rows.sparkSession, name) as path:
         rows.write.parquet(path)
         yield rows.sparkSession.read.parquet(path)
+
+
+def kept_until_exit(rows: DataFrame, name: str) -> DataFrame:
+    """Rows computed once for a result that is read later, as a table that goes when the application ends."""
+    spark = rows.sparkSession
+    path = work_dir(spark, name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

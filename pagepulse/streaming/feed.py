@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.sources.feed import decode_feed, payload_messages
+from pagepulse.sources.feed import decode_feed, distinct_event_messages, payload_messages
 
 FEED_SCHEMA = T.StructType(
     [
@@ -50,14 +50,18 @@ def start_feed_relay(
     path: str | None = None,
     available_now: bool = False,
     trigger: str = "10 seconds",
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Relay arriving feed lines to the topic: one unkeyed UTF-8 JSON message per valid payload.
 
+    With ``forget_after``, such as ``24 hours``, events that the feed repeats
+    within that time are sent once.
+
     For Kafka every send waits for all in-sync replicas and is retried up to
     five times; ``options`` names the servers and the topic. Any other format
-    is a folder sink at ``path`` that keeps ``line_id`` next to the message.
+    is a folder sink at ``path`` that keeps ``line_id``, or ``event_id`` with ``forget_after``, next to the message.
     """
-    messages = payload_messages(decode_feed(lines))
+    messages = distinct_event_messages(lines, forget_after) if forget_after else payload_messages(decode_feed(lines))
     if fmt == "kafka":
         opts = {"kafka.acks": "all", "kafka.retries": "5"}
         opts.update(options or {})

@@ -2,10 +2,10 @@
 
 An event is identified by ``(created_at, page_id, domain)``: a message sent
 twice counts once. Events count however late they arrive, so nothing may be
-forgotten. Each micro-batch adds its events' identities to a table partitioned
-by hour and batch, then counts anew the hours it touched and replaces those in
-the table of counts. Both writes replace what an earlier attempt of the same
-batch left, and no streaming state grows with the history.
+forgotten. Identities are kept in a table by hour. Each micro-batch opens only
+the hours it touches, adds its events, and replaces those hours and their
+counts. Adding the same events again changes nothing, so a batch can be
+retried, and no streaming state grows with the history.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.session import use_utc
 from pagepulse.sources.messages import parse_messages
+from pagepulse.sources.storage import kept_for_run, path_exists, read_stored
 
 EVENT_IDENTITY = ("created_at", "page_id", "domain")
+EVENTS_SCHEMA = "created_at TIMESTAMP, page_id BIGINT, domain STRING, hour BIGINT"
 
 
 def counted_events(messages: DataFrame) -> DataFrame:
@@ -40,25 +42,30 @@ class HourlyCounts:
 
     path: str
 
-    def _replace(self, rows: DataFrame, name: str, *parts: str) -> None:
+    def _replace(self, rows: DataFrame, name: str) -> None:
         writer = rows.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*parts).parquet(f"{self.path}/{name}")
+        writer.partitionBy("hour").parquet(f"{self.path}/{name}")
+
+    def _events(self, spark: SparkSession, hours: list[int]) -> DataFrame:
+        """The stored identities of some hours; the folders of others are not even listed."""
+        folders = [x for x in (f"{self.path}/events/hour={hour}" for hour in hours) if path_exists(spark, x)]
+        if not folders:
+            return spark.createDataFrame([], EVENTS_SCHEMA)
+        return spark.read.schema(EVENTS_SCHEMA).option("basePath", f"{self.path}/events").parquet(*folders)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = use_utc(batch.sparkSession)
-        if batch.isEmpty():
-            return
-        self._replace(counted_events(batch).withColumn("batch", F.lit(batch_id)), "events", "hour", "batch")
-        events = spark.read.schema("created_at TIMESTAMP, page_id BIGINT, domain STRING, hour BIGINT, batch BIGINT").parquet(
-            f"{self.path}/events"
-        )
-        touched = events.where(F.col("batch") == batch_id).select("hour").distinct()
-        distinct = events.join(touched, "hour", "left_semi").select("hour", *EVENT_IDENTITY).distinct()
-        self._replace(distinct.groupBy("hour", "domain").agg(F.count(F.lit(1)).alias("page_count")), "counts", "hour")
+        with kept_for_run(counted_events(batch), "counted-events") as new:
+            # At most the hours of history.
+            hours = [r.hour for r in new.select("hour").distinct().collect()]
+            if hours:
+                self._replace(self._events(spark, hours).unionByName(new).distinct(), "events")
+                counts = self._events(spark, hours).groupBy("hour", "domain").agg(F.count(F.lit(1)).alias("page_count"))
+                self._replace(counts, "counts")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``(window_start, window_end, domain, page_count)`` of every window and site with an event."""
-        counts = spark.read.schema("domain STRING, page_count BIGINT, hour BIGINT").parquet(f"{self.path}/counts")
+        counts = read_stored(spark, f"{self.path}/counts", "domain STRING, page_count BIGINT, hour BIGINT")
         start = F.timestamp_seconds(F.col("hour") * 3600)
         end = F.timestamp_seconds((F.col("hour") + 1) * 3600)
         return counts.select(start.alias("window_start"), end.alias("window_end"), "domain", "page_count")

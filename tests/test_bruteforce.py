@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators.resolve import latest_by_key, latest_for_keys, latest_matching
 from pagepulse.operators.resolve import latest_by_key
-from pagepulse.plans.report_store import ReportStore, correct_reports, replay_runs
+from pagepulse.plans.report_changes import correct_reports
+from pagepulse.plans.report_store import ReportStore, replay_runs
 from tests import random_log
 from tests.reference import multiset
 
