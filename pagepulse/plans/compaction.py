@@ -74,3 +74,17 @@ def merge_new_batches(spark: SparkSession, path: str, new_rows: DataFrame) -> Da
     merged = latest_by_key(stored.unionByName(new_rows)).select(*PAGE_CREATES_COLUMNS, "event_date")
     write_by_date(merged, path)
     return read_compacted(spark, path)
+
+
+def write_lookup_table(resolved: DataFrame, path: str, files: int | None = None) -> None:
+    """Write resolved rows so that looking up one user or one page reads few of them.
+
+    Rows are dealt to files by ranges of ``user_id``, so the Parquet statistics
+    skip all files but those with the wanted user. A user with most of the rows is
+    spread over ranges of creation times. Bloom filters on ``page_id`` skip the row groups that
+    lack a page.
+    """
+    order = ("user_id", "created_at", "page_id")
+    dealt = resolved.repartitionByRange(files, *order) if files else resolved.repartitionByRange(*order)
+    writer = dealt.sortWithinPartitions(*order).write.mode("overwrite")
+    writer.option("parquet.bloom.filter.enabled#page_id", "true").parquet(path)

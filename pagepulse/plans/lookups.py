@@ -19,7 +19,10 @@ from pagepulse.plans.common import (
     resolved_pages,
     table,
 )
-from pagepulse.session import use_utc
+from pagepulse.plans.compaction import write_lookup_table
+from pagepulse.schemas import PAGE_CREATES_SCHEMA
+from pagepulse.session import use_utc, work_dir
+from pagepulse.sources.storage import read_stored
 from pagepulse.sources.tables import read_page_creates, table_path
 
 
@@ -33,6 +36,13 @@ def pages_by_user(spark: SparkSession, folder: str, user_id: int = USER_ID) -> D
     return lookups.pages_by_user(page_log(spark, folder), user_id)
 
 
+def pages_by_user_clustered(spark: SparkSession, folder: str, user_id: int = USER_ID, out_path: str | None = None) -> DataFrame:
+    """Write the lookup table, clustered by user, and answer from it; only the files with the user are read."""
+    out = out_path or work_dir(spark, "lookup-table")
+    write_lookup_table(resolved_pages(spark, folder), out)
+    return lookups.pages_by_user(read_stored(spark, out, PAGE_CREATES_SCHEMA), user_id, resolved=True)
+
+
 def domain_page_count(spark: SparkSession, folder: str, domain: str = DOMAIN) -> DataFrame:
     """Stored page creations of one site, matched exactly."""
     return lookups.domain_page_count(page_log(spark, folder), domain)

@@ -88,11 +88,13 @@ def feed_lost_events(lines: DataFrame) -> DataFrame:
     An event is known by its feed position, the text of its ``id:`` line, and
     may be sent again on the same or another connection.
     """
-    payload = F.when(F.col("line").startswith(DATA_PREFIX), F.expr(f"substring(line, {len(DATA_PREFIX) + 1})"))
     position = F.when(F.col("line").startswith(ID_PREFIX), F.expr(f"substring(line, {len(ID_PREFIX) + 1})"))
-    judged = lines.select(
-        "connection_id", "line_id", "received_at", position.alias("position"),
-        F.when(F.col("line") == "", "").otherwise("-").alias("line"), is_json_text(payload).alias("whole"),
+    columns = ["connection_id", "line_id", "received_at", position.alias("position"), F.when(F.col("line") == "", "").otherwise("-").alias("line")]
+    # Only lines with data need the JSON check.
+    is_data = F.col("line").startswith(DATA_PREFIX)
+    payload = F.expr(f"substring(line, {len(DATA_PREFIX) + 1})")
+    judged = lines.where(is_data).select(*columns, is_json_text(payload).alias("whole")).unionByName(
+        lines.where(~is_data).select(*columns, F.lit(False).alias("whole"))
     )
     blocks = event_blocks(judged).groupBy("connection_id", "block").agg(
         F.max_by("position", F.when(F.col("position").isNotNull(), F.col("line_id"))).alias("event_position"),
