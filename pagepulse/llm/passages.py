@@ -126,13 +126,16 @@ def _document_paths(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_edges(docs: DataFrame, opened: DataFrame, window: int) -> DataFrame:
-    """Open paths into edges, and mark those that several copies hold: ``path`` and ``mask``, with a bit for each edge."""
+    """Open paths into edges, and mark those that others hold too: ``path`` and ``mask``, with a bit for each edge.
+
+    A path with several copies needs no mask, since all its edges are repeated.
+    """
 
     def open_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in by_length(batches):
             runs = WordRuns(batch["text"])
             many = batch["edges"].str.len()
-            path, copies, edges, start = (np.concatenate(batch[x].tolist()) for x in ("path", "copies", "edges", "start"))
+            path, copies, edges, start = (np.concatenate(batch[x].tolist()) for x in columns)
             which = np.repeat(np.arange(len(path)), edges)
             place = np.arange(len(which)) - (np.cumsum(edges) - edges)[which]
             at = (start + np.repeat(runs.starts, many))[which] + place
@@ -140,50 +143,66 @@ def _shared_edges(docs: DataFrame, opened: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame({"path": path[which], "copies": copies[which], "place": place, "first": hashes[0], "second": hashes[1]})
 
     columns = ["path", "copies", "edges", "start"]
-    places = stored(opened.groupBy(*SOURCE).agg(F.collect_list(F.struct(*columns)).alias("opened")), "opened-paths")
-    source = docs.join(small_side(places, F.size("opened") * 40 + 64), SOURCE).select("text", *[F.col(f"opened.{x}").alias(x) for x in columns])
+    grouped = opened.groupBy(*SOURCE).agg(F.collect_list(F.struct(*columns)).alias("opened"))
+    places = stored(grouped.select(*SOURCE, *[F.col(f"opened.{x}").alias(x) for x in columns]), "opened-paths")
+    source = docs.join(small_side(places, F.size("path") * 20 + 120), SOURCE).select("text", *columns)
     schema = "path long, copies int, place int, first long, second long"
     # Rows that repeat an id and a text open the same paths.
     edges = stored(source.mapInPandas(open_paths, schema).dropDuplicates(["path", "place"]), "opened-edges")
-    repeated = stored(edges.groupBy("first", "second").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies"), "repeated-edges")
-    shared = edges.join(small_side(repeated, 32), ["first", "second"], "left_semi")
+    repeated = edges.groupBy("first", "second").agg(F.sum("copies").alias("copies"), F.min("copies").alias("least"))
+    repeated = stored(repeated.where("copies > 1 AND least = 1").select("first", "second"), "repeated-edges")
+    shared = edges.where("copies = 1").join(small_side(repeated, 32), ["first", "second"], "left_semi")
     return shared.groupBy("path").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask"))
 
 
+def _word_runs(cuts: DataFrame, window: int) -> DataFrame:
+    """The words that each text's repeated edges cover, as runs: ``starts`` and ``ends``."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = []
+            for start, mask in zip(batch.pop("start"), batch.pop("mask")):
+                path, bit = np.nonzero((mask[:, None] >> np.arange(MOST_EDGES)) & 1)
+                first = np.sort(start[path] + bit)
+                heads = np.flatnonzero(np.diff(first, prepend=-window - 1) > window)
+                runs.append((first[heads], first[np.append(heads[1:], len(first)) - 1] + window))
+            yield batch.assign(starts=[x for x, _ in runs], ends=[x for _, x in runs])
+
+    grouped = cuts.groupBy(*SOURCE).agg(F.collect_set(F.struct("start", "mask")).alias("cuts"))
+    columns = [F.col(f"cuts.{x}").alias(x) for x in ("start", "mask")]
+    return grouped.select(*SOURCE, *columns).mapInPandas(merge, "doc long, version long, starts array<int>, ends array<int>")
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Find the runs of ``window`` words that also start elsewhere, in any document.
+    """Find the words covered by runs of ``window`` words that also start elsewhere, in any document.
 
     ``docs`` has a text and the ``SOURCE`` columns, none of them null. Returns
-    the latter, start and mask: bit i of the mask says that the run at word
-    ``start + i`` is repeated.
+    the latter, ``starts`` and ``ends``: word ``ends[i]`` is the first after the
+    i-th covered passage. Texts without such passages are left out.
     """
     found = stored(_document_paths(docs, window).withColumn("path", F.monotonically_increasing_id()), "paths")
     common = stored(found.groupBy("marker").count().where("count > 1").select("marker"), "common-markers")
     found = stored(found.join(small_side(common, 24), "marker", "left_semi"), "paths-with-common-markers")
-    same = ["marker", "first", "second"]
-    kinds = stored(found.groupBy(*same).agg(F.count("*").alias("copies"), F.min("path").alias("path")), "kinds-of-paths")
+    content = ["first", "second"]
+    kinds = found.groupBy(*content).agg(F.count("*").alias("copies"), F.min("path").alias("path"), F.min("marker").alias("marker"))
+    kinds = stored(kinds, "kinds-of-paths")
     branching = stored(kinds.groupBy("marker").count().where("count > 1").select("marker"), "branching-markers")
     opened = kinds.join(small_side(branching, 24), "marker", "left_semi").select("path", F.least("copies", F.lit(2)).cast("int").alias("copies"))
     opened = found.select(*SOURCE, "start", "edges", "path").join(small_side(stored(opened, "opened"), 32), "path")
-    masks = _shared_edges(docs, opened, window)
-    whole = F.when(F.col("copies") > 1, F.lit(-1).cast("long")).otherwise(F.col("mask"))
-    repeated = stored(kinds.join(masks, "path", "left").select(*same, whole.alias("mask")).where("mask IS NOT NULL"), "repeated-paths")
-    edges = F.expr("shiftleft(1L, edges) - 1")
-    return found.join(small_side(repeated, 48), same).select(*SOURCE, "start", F.col("mask").bitwiseAND(edges).alias("mask"))
+    masks = stored(_shared_edges(docs, opened, window), "shared-edges")
+    copied = stored(kinds.where("copies > 1").select(*content), "repeated-paths")
+    every = F.expr("shiftleft(1L, edges) - 1").alias("mask")
+    whole = found.join(small_side(copied, 32), content, "left_semi").select(*SOURCE, "start", every)
+    return _word_runs(whole.union(found.join(small_side(masks, 32), "path").select(*SOURCE, "start", "mask")), window)
 
 
-def cut_words(text: str, starts: np.ndarray | None, masks: np.ndarray | None, window: int) -> tuple[str, int, int]:
-    """The words outside the repeated runs joined by one space, the number of words, and that of removed ones."""
+def cut_words(text: str, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[str, int, int]:
+    """The words outside some runs joined by one space, the number of words, and that of removed ones."""
     words = split_words(text)
     if starts is None:
         return b" ".join(words).decode(), len(words), 0
-    path, bit = np.nonzero((np.asarray(masks)[:, None] >> np.arange(MOST_EDGES)) & 1)
-    first = np.asarray(starts)[path] + bit
-    depth = np.zeros(len(words) + 1, np.int64)
-    np.add.at(depth, first, 1)
-    np.add.at(depth, first + window, -1)
-    kept = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
-    return b" ".join([words[i] for i in kept]).decode(), len(words), len(words) - len(kept)
+    kept = [word for start, end in zip([0, *ends], [*starts, len(words)]) for word in words[start:end]]
+    return b" ".join(kept).decode(), len(words), len(words) - len(kept)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -196,12 +215,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("version"))
-    cuts = repeated_passages(docs.drop("doc_id"), window).groupBy(*SOURCE).agg(F.collect_set(F.struct("start", "mask")).alias("cuts"))
-    joined = docs.join(small_side(stored(cuts, "passage-cuts"), F.size("cuts") * 16 + 64), SOURCE, "left")
+    cuts = stored(repeated_passages(docs.drop("doc_id"), window), "passages")
+    joined = docs.join(small_side(cuts, F.size("starts") * 8 + 100), SOURCE, "left")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(text: pd.Series, start: pd.Series, mask: pd.Series) -> pd.DataFrame:
-        rows = [cut_words(*row, window) for row in zip(text, start, mask)]
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+    def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(cut_words, text, starts, ends), columns=["text", "n_words", "n_removed"])
 
-    return joined.select("doc_id", cut("text", "cuts.start", "cuts.mask").alias("cut")).select("doc_id", "cut.*")
+    return joined.select("doc_id", cut("text", "starts", "ends").alias("cut")).select("doc_id", "cut.*")
