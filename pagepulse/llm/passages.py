@@ -36,7 +36,10 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 #: What tells a row of the documents: its id, where null counts as the lowest number, and a hash of its text.
 SOURCE = ["doc", "version"]
 
-word_hash = lru_cache(1 << 18)(xxhash.xxh3_64_intdigest)
+#: Characters of text taken at a time. A word needs about 200 bytes for its hashes.
+PART_CHARS = 1 << 20
+
+word_hash = lru_cache(1 << 17)(xxhash.xxh3_64_intdigest)
 
 
 def split_words(text: str) -> list[bytes]:
@@ -117,7 +120,7 @@ def paths(runs: WordRuns, window: int) -> pd.DataFrame:
 
 def _document_paths(docs: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in by_length(batches):
+        for batch in by_length(batches, PART_CHARS):
             found = paths(WordRuns(batch["text"]), window)
             texts = found.pop("text")
             yield found.assign(**{name: batch[name].to_numpy()[texts] for name in SOURCE})
@@ -132,7 +135,7 @@ def _shared_edges(docs: DataFrame, opened: DataFrame, window: int) -> DataFrame:
     """
 
     def open_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in by_length(batches):
+        for batch in by_length(batches, PART_CHARS):
             runs = WordRuns(batch["text"])
             many = batch["edges"].str.len()
             path, copies, edges, start = (np.concatenate(batch[x].tolist()) for x in columns)

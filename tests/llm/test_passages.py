@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pagepulse.llm import batches
+from pagepulse.llm import passages
 from pagepulse.llm.passages import drop_repeated_passages
 from tests.llm.odd_rows import document_rows, documents
 
@@ -38,7 +38,7 @@ def made_up_texts(seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("window", "part"), [(35, 4 << 20), (35, 500), (3, 4 << 20), (100, 4 << 20)])
 def test_same_words_go_as_by_a_dictionary_of_all_runs(spark, monkeypatch, window, part):
-    monkeypatch.setattr(batches, "PART_CHARS", part)
+    monkeypatch.setattr(passages, "PART_CHARS", part)
     rows = [*document_rows(), *made_up_texts(window)]
     found = drop_repeated_passages(documents(spark, rows), window).collect()
     assert Counter(map(tuple, found)) == Counter(expected(rows, window))
