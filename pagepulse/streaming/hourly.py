@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.operators.reports import hourly_domain_counts
+from pagepulse.plans.report_store import HOURLY, ReportStore
 from pagepulse.session import use_utc
 from pagepulse.sources.messages import parse_messages
-from pagepulse.sources.storage import kept_for_run, path_exists, read_stored
+from pagepulse.sources.storage import kept_for_run, path_exists
 
 EVENT_IDENTITY = ("created_at", "page_id", "domain")
 EVENTS_SCHEMA = "created_at TIMESTAMP, page_id BIGINT, domain STRING, hour BIGINT"
@@ -42,10 +44,6 @@ class HourlyCounts:
 
     path: str
 
-    def _replace(self, rows: DataFrame, name: str) -> None:
-        writer = rows.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("hour").parquet(f"{self.path}/{name}")
-
     def _events(self, spark: SparkSession, hours: list[int]) -> DataFrame:
         """The stored identities of some hours; the folders of others are not even listed."""
         folders = [x for x in (f"{self.path}/events/hour={hour}" for hour in hours) if path_exists(spark, x)]
@@ -53,22 +51,27 @@ class HourlyCounts:
             return spark.createDataFrame([], EVENTS_SCHEMA)
         return spark.read.schema(EVENTS_SCHEMA).option("basePath", f"{self.path}/events").parquet(*folders)
 
+    def _counts(self, spark: SparkSession) -> ReportStore:
+        return ReportStore(spark, f"{self.path}/counts")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = use_utc(batch.sparkSession)
-        with kept_for_run(counted_events(batch), "counted-events") as new:
+        with kept_for_run(counted_events(batch), "new-events") as new:
             # At most the hours of history.
             hours = [r.hour for r in new.select("hour").distinct().collect()]
-            if hours:
-                self._replace(self._events(spark, hours).unionByName(new).distinct(), "events")
-                counts = self._events(spark, hours).groupBy("hour", "domain").agg(F.count(F.lit(1)).alias("page_count"))
-                self._replace(counts, "counts")
+            if not hours:
+                return
+            with kept_for_run(self._events(spark, hours).unionByName(new).distinct(), "counted-events") as events:
+                writer = events.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("hour").parquet(f"{self.path}/events")
+                counted = events.select(F.timestamp_seconds(F.col("hour") * 3600).alias("event_hour"), "domain")
+                counts = hourly_domain_counts(counted)
+                self._counts(spark).replace_table(HOURLY, counts, counts.select("hour_bucket"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``(window_start, window_end, domain, page_count)`` of every window and site with an event."""
-        counts = read_stored(spark, f"{self.path}/counts", "domain STRING, page_count BIGINT, hour BIGINT")
-        start = F.timestamp_seconds(F.col("hour") * 3600)
-        end = F.timestamp_seconds((F.col("hour") + 1) * 3600)
-        return counts.select(start.alias("window_start"), end.alias("window_end"), "domain", "page_count")
+        end = F.expr("hour_bucket + INTERVAL 1 HOUR").alias("window_end")
+        return self._counts(spark).read(HOURLY).select(F.col("hour_bucket").alias("window_start"), end, "domain", "page_count")
 
 
 def start_hourly_counts(
