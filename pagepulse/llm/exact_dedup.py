@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.storage import small_side, stored
 
-#: Rows of a source group, and distinct fingerprints of an owner, on average.
-GROUP_ROWS = 500_000
+#: Fingerprints that a task codes at a time, and that an owner compares on average.
+SOURCE_ROWS = 8_000_000
+OWNER_ROWS = 2_000_000
 
 
 def rice_encode(values: np.ndarray) -> tuple[int, bytes]:
@@ -25,8 +27,8 @@ def rice_encode(values: np.ndarray) -> tuple[int, bytes]:
     ends = np.cumsum((gaps >> np.uint64(width)).astype(np.int64) + 1)
     unary = np.zeros(ends[-1], np.uint8)
     unary[ends - 1] = 1
-    rest = (gaps[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)
-    return width, np.packbits(np.concatenate([unary, rest.astype(np.uint8).ravel()])).tobytes()
+    rest = np.unpackbits(gaps.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - width :]
+    return width, np.packbits(np.concatenate([unary, rest.ravel()])).tobytes()
 
 
 def rice_decode(width: int, count: int, data: bytes) -> np.ndarray:
@@ -35,62 +37,82 @@ def rice_decode(width: int, count: int, data: bytes) -> np.ndarray:
     # The unary part ends with its count-th one; a gap's quotient is the zeros before its own.
     ends = np.flatnonzero(bits)[:count]
     quotients = np.diff(ends, prepend=-1) - 1
-    rest = bits[ends[-1] + 1 :][: count * width].reshape(count, width).astype(np.uint64)
-    remainders = (rest << np.arange(width, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    rest = np.zeros((count, 64), np.uint8)
+    rest[:, 64 - width :] = bits[ends[-1] + 1 :][: count * width].reshape(count, width)
+    remainders = np.packbits(rest, axis=1).view(">u8").ravel().astype(np.uint64)
     return np.cumsum((quotients.astype(np.uint64) << np.uint64(width)) + remainders, dtype=np.uint64)
 
 
-def _owned(fingerprints: pd.Series, owners: int) -> Iterator[tuple[int, np.ndarray]]:
-    """A source's sorted distinct fingerprints, split into the owners' equal ranges."""
-    values = np.unique(fingerprints.to_numpy(np.int64).view(np.uint64))
-    bounds = np.array([(i << 64) // owners for i in range(1, owners)], np.uint64)
-    for owner, part in enumerate(np.split(values, np.searchsorted(values, bounds))):
-        if len(part):
-            yield owner, part
+def _bitmap(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
 
 
-def repeated_fingerprints(rows: DataFrame) -> DataFrame:
-    """Distinct fingerprints that several of the rows (``row``, ``fingerprint``) share.
+def _coded_lists(fingerprints: DataFrame, owners: int) -> DataFrame:
+    """The lists that tasks send to the owners, each of an equal range of fingerprints.
 
-    Each source group sends every owner one Golomb-coded list. The owner answers
-    with a bitmap of the entries that other groups sent too. A fingerprint
-    occurs once in a list however many rows carry it, so no owner sees more
-    than one entry per group for it.
+    A task codes the rows it scans, so only coded lists leave it. A fingerprint
+    is in a task's list once; ``own`` marks those that the task itself saw repeated.
     """
-    groups = max(1, -(-rows.count() // GROUP_ROWS))
-    rows = rows.select((F.col("row") % groups).alias("source"), "fingerprint")
-
-    def send(sent: pd.DataFrame) -> pd.DataFrame:
-        source = sent["source"].iloc[0]
-        lists = [
-            (source, owner, len(part), *rice_encode(part - np.uint64((owner << 64) // groups)))
-            for owner, part in _owned(sent["fingerprint"], groups)
-        ]
-        return pd.DataFrame(lists, columns=["source", "owner", "entries", "width", "hashes"])
-
-    def answer(lists: pd.DataFrame) -> pd.DataFrame:
-        parts = [rice_decode(*x) for x in zip(lists["width"], lists["entries"], lists["hashes"])]
+    most = SOURCE_ROWS
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        source = TaskContext.get().partitionId() << 32
+        bounds = np.array([(i << 64) // owners for i in range(1, owners)], np.uint64)
+        held: list[np.ndarray] = []
+
+        def lists() -> pd.DataFrame:
+            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            cuts = np.searchsorted(values, bounds)
+            rows = [
+                (source, owner, len(part), *rice_encode(part - np.uint64((owner << 64) // owners)), _bitmap(seen > 1))
+                for owner, (part, seen) in enumerate(zip(np.split(values, cuts), np.split(counts, cuts)))
+                if len(part)
+            ]
+            return pd.DataFrame(rows, columns=["source", "owner", "entries", "width", "hashes", "own"])
+
+        for batch in batches:
+            held.append(batch["fingerprint"].to_numpy(np.int64).view(np.uint64))
+            if sum(map(len, held)) >= most:
+                yield lists()
+                held.clear()
+                source += 1
+        if sum(map(len, held)):
+            yield lists()
+
+    return fingerprints.mapInPandas(send, "source long, owner int, entries int, width int, hashes binary, own binary")
+
+
+def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """Distinct values of the column ``fingerprint`` that several rows share.
+
+    Each task sends every owner a Golomb-coded list, and the owner answers with a
+    bitmap of the entries that others sent too. However many rows carry a
+    fingerprint, an owner gets it once from each task.
+    """
+    owners = max(1, -(-fingerprints.count() // OWNER_ROWS))
+    lists = stored(_coded_lists(fingerprints.select("fingerprint"), owners), "coded-fingerprints")
+
+    def answer(sent: pd.DataFrame) -> pd.DataFrame:
+        parts = [rice_decode(*x) for x in zip(sent["width"], sent["entries"], sent["hashes"])]
         values, counts = np.unique(np.concatenate(parts), return_counts=True)
         repeated = values[counts > 1]
-        bitmaps = [np.packbits(np.isin(part, repeated)).tobytes() for part in parts]
-        return lists[["source", "owner"]].assign(bitmap=bitmaps)
-
-    def receive(sent: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        counts = sent["fingerprint"].value_counts()
-        found = [counts.index[counts > 1].to_numpy(np.int64)]
-        bitmaps = dict(zip(answers["owner"], answers["bitmap"]))
-        for owner, part in _owned(sent["fingerprint"], groups):
-            flags = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(part)).astype(bool)
-            found.append(part[flags].view(np.int64))
-        return pd.DataFrame({"fingerprint": np.unique(np.concatenate(found))})
-
-    lists = rows.groupBy("source").applyInPandas(
-        send, "source long, owner int, entries int, width int, hashes binary"
-    )
-    answers = lists.groupBy("owner").applyInPandas(answer, "source long, owner int, bitmap binary")
-    return (
-        rows.groupBy("source").cogroup(answers.groupBy("source")).applyInPandas(receive, "fingerprint long").distinct()
+        return sent[["source", "owner"]].assign(others=[_bitmap(np.isin(part, repeated)) for part in parts])
+
+    def receive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                either = np.frombuffer(row.own, np.uint8) | np.frombuffer(row.others, np.uint8)
+                flags = np.unpackbits(either, count=row.entries).astype(bool)
+                if flags.any():
+                    part = rice_decode(row.width, row.entries, row.hashes) + np.uint64((row.owner << 64) // owners)
+                    yield pd.DataFrame({"fingerprint": part[flags].view(np.int64)})
+
+    answers = (
+        lists.select("source", "owner", "entries", "width", "hashes")
+        .groupBy("owner")
+        .applyInPandas(answer, "source long, owner int, others binary")
     )
+    return lists.join(answers, ["source", "owner"]).mapInPandas(receive, "fingerprint long").distinct()
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -104,14 +126,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.xxhash64(text).alias("fingerprint"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
         ),
         "fingerprints",
     )
-    suspects = stored(repeated_fingerprints(rows.select("row", "fingerprint")), "repeated-fingerprints")
+    suspects = stored(repeated_fingerprints(rows), "repeated-fingerprints")
     # Only suspects' texts are compared; equal ones merge before the shuffle.
     groups = stored(
         docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("fingerprint"))

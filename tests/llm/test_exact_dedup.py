@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -22,9 +22,10 @@ def expected(rows):
         yield doc_id, keep, len(members), doc_id == keep, hashlib.sha256((text or "").encode()).hexdigest()
 
 
-@pytest.mark.parametrize("group_rows", [500_000, 3])
-def test_groups_equal_those_of_a_dictionary(spark, monkeypatch, group_rows):
-    monkeypatch.setattr(exact_dedup, "GROUP_ROWS", group_rows)
+@pytest.mark.parametrize("source_rows, owner_rows", [(8_000_000, 2_000_000), (8_000_000, 3), (1, 3), (1, 2_000_000)])
+def test_groups_equal_those_of_a_dictionary(spark, monkeypatch, source_rows, owner_rows):
+    monkeypatch.setattr(exact_dedup, "SOURCE_ROWS", source_rows)
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", owner_rows)
     found = [tuple(r) for r in exact_duplicates(documents(spark)).collect()]
     assert sorted(found, key=repr) == sorted(expected(document_rows()), key=repr)
 
@@ -35,6 +36,15 @@ def test_large_sides_are_shuffled_with_the_same_result(spark, monkeypatch):
     assert sorted(found, key=repr) == sorted(expected(document_rows()), key=repr)
 
 
+def test_repeats_are_found_within_and_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", 700)
+    values = [int(x) for x in np.random.default_rng(2).integers(-(2**63), 2**63, 4000)]
+    values += values[:50] + values[3990:] + [values[7]] * 3000 + [-1, -1, 0, 2**63 - 1]
+    rows = spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(7)
+    found = [r.fingerprint for r in exact_dedup.repeated_fingerprints(rows).collect()]
+    assert sorted(found) == sorted(v for v, n in Counter(values).items() if n > 1)
+
+
 def test_no_documents(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
