@@ -93,6 +93,8 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_path:
 
     Returns doc_id, size (UTF-8 bytes and 16 for the record), text_crc32,
     virtual_slot, shard and position, which numbers a shard's documents from 0.
+    Equal texts are separate records and spread over the shards like others, so
+    a text that a third of all documents share leaves the shards even.
     A null text counts as empty. Rows that repeat an id, and all rows without
     one, share a slot. Both versions of the slot map are stored under
     ``map_path``, by default a folder that goes when the application ends.

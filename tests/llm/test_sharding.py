@@ -30,6 +30,17 @@ def test_shards_are_even_and_a_slot_has_one_shard(spark):
     assert len({(r.virtual_slot, r.shard) for r in rows}) == len({r.virtual_slot for r in rows})
 
 
+def test_a_large_group_of_equal_texts_is_spread_evenly(spark):
+    text = F.when(F.col("id") % 3 == 0, F.repeat(F.lit("same "), 40)).otherwise(F.col("id").cast("string"))
+    rows = sharding.shard_documents(spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text")), shards=5).collect()
+    load, copies = defaultdict(int), defaultdict(int)
+    for r in rows:
+        load[r.shard] += r["size"]
+        copies[r.shard] += r["size"] == 216
+    assert max(load.values()) < 1.01 * min(load.values())
+    assert set(copies) == set(range(5)) and max(copies.values()) < 1.3 * min(copies.values())
+
+
 def test_versions_are_kept_and_a_balanced_map_stays(spark, scratch):
     loads = spark.range(64).select(F.col("id").cast("int").alias("virtual_slot"), F.lit(10).alias("bytes"), F.lit(1).alias("rows"))
     even = sharding.initial_slot_map(spark, 4, 64)
