@@ -1,7 +1,8 @@
 """Write pages as web archives in which repeated payloads are stored once.
 
-Records follow WARC 1.1. A page whose payload another record holds already
-becomes a revisit record, which names that record instead of repeating it.
+Records follow WARC 1.1, each a gzip member of its own, so that readers can
+start at any record. A page whose payload another record holds already becomes
+a revisit record, which names that record instead of repeating it.
 """
 
 from __future__ import annotations
@@ -9,11 +10,16 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from pagepulse.llm.storage import scratch_folder, small_side, stored
 
@@ -27,6 +33,71 @@ READ_COLUMNS = (
 )
 
 
+@dataclass
+class WrittenArchives(WriterCommitMessage):
+    """The archives that one task wrote, still under temporary names."""
+
+    names: list[str]
+
+
+class ArchiveWriter(DataSourceArrowWriter):
+    """Writes a column of whole records as archives, each record compressed by itself.
+
+    Archives get their final names when the whole job has succeeded, so those
+    of lost or repeated tasks are never read.
+    """
+
+    def __init__(self, folder: str, records: int):
+        self.folder = folder
+        self.records = records
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.folder)
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenArchives:
+        files, folder = self._open()
+        names, archive, room = [], None, 0
+        try:
+            for batch in batches:
+                for record in batch.column(0):
+                    if not room:
+                        if archive:
+                            archive.close()
+                        names.append(f"{uuid.uuid4().hex}.warc.gz")
+                        archive, room = files.open_output_stream(f"{folder}/{names[-1]}.part", compression=None), self.records
+                    archive.write(gzip.compress(record.as_py(), compresslevel=6, mtime=0))
+                    room -= 1
+        finally:
+            if archive:
+                archive.close()
+        return WrittenArchives(names)
+
+    def commit(self, messages: list[WrittenArchives | None]) -> None:
+        files, folder = self._open()
+        for name in (name for message in messages if message for name in message.names):
+            files.move(f"{folder}/{name}.part", f"{folder}/{name}")
+
+    def abort(self, messages: list[WrittenArchives | None]) -> None:
+        files, folder = self._open()
+        for name in (name for message in messages if message for name in message.names):
+            files.delete_file(f"{folder}/{name}.part")
+
+
+class Archives(DataSource):
+    """Sink for a binary column of WARC records.
+
+    ``path`` is an existing folder of a file system that Arrow can open, and
+    ``records`` the number of records in an archive.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def writer(self, schema, overwrite: bool) -> ArchiveWriter:
+        return ArchiveWriter(self.options["path"], int(self.options["records"]))
+
+
 def resolve_revisits(headers: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
     """Match pages (``page_id``, ``bytes``, ``digest``) with the page that holds their payload.
 
@@ -55,8 +126,10 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(key, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, min_payload: int = MIN_PAYLOAD) -> None:
-    """Write every page (``page_id``, ``url``, ``html``) as one record of gzip archives.
+def write_archives(
+    pages: DataFrame, path: str, min_payload: int = MIN_PAYLOAD, records_per_archive: int = RECORDS_PER_ARCHIVE
+) -> None:
+    """Write every page (``page_id``, ``url``, ``html``) as one record of ``.warc.gz`` archives.
 
     A null html is an empty payload. A page without an id is always a response.
     Control characters and blanks in a url are percent-encoded; a page without
@@ -86,16 +159,14 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = MIN_PAYLOAD)
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
         block,
+        F.lit("\r\n\r\n"),
     )
-    # Each record ends with two line breaks, which the text writer adds.
-    (
-        pages.join(small_side(revisits, 120), ["page_id", "digest"], "left")
-        .select(record.alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
-        .text(path)
-    )
+    spark = pages.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    spark.dataSource.register(Archives)
+    records = pages.join(small_side(revisits, 120), ["page_id", "digest"], "left").select(record.cast("binary").alias("record"))
+    records.write.format("warc").option("records", records_per_archive).mode("append").save(path)
 
 
 def parse_archive(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -138,7 +209,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 columns = ["page_id", "record_type", "record_id", "refers_to_id", "payload_bytes", "payload_digest"]
                 yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "payload_bytes": "Int64"})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("content")
     records = stored(files.mapInPandas(parse, READ_COLUMNS), "archive-records")
     revisits = records.where("record_type = 'revisit'")
     originals = (

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -45,6 +47,29 @@ def test_payloads_are_stored_once_with_complete_headers(spark, scratch):
     assert not any("x" in fields for fields, _ in records)
 
 
+def test_each_record_is_a_gzip_member(spark, scratch):
+    write_archives(pages_table(spark, PAGES).coalesce(1), f"{scratch}/w", records_per_archive=5)
+    assert len(list(Path(f"{scratch}/w").glob("*.warc.gz"))) >= 3
+    members = 0
+    for file in Path(f"{scratch}/w").iterdir():
+        assert file.name.endswith((".warc.gz", ".crc"))
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            ((fields, block),) = parse_archive(io.BytesIO(member.decompress(rest)))
+            assert len(block) == int(fields["content-length"])
+            rest = member.unused_data
+            members += 1
+    assert members == len(PAGES)
+
+
+def test_archives_of_a_failed_write_are_not_read(spark, scratch):
+    write_archives(pages_table(spark, PAGES), f"{scratch}/w")
+    folder = Path(f"{scratch}/w")
+    (folder / "lost.warc.gz.part").write_bytes(b"cut off")
+    assert read_archives(spark, str(folder)).count() == len(PAGES)
+
+
 def test_no_pages(spark, scratch):
     write_archives(pages_table(spark, []), f"{scratch}/w")
     assert read_archives(spark, f"{scratch}/w").collect() == []
