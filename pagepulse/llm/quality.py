@@ -1,12 +1,14 @@
 """Score texts for quality with word vectors from random indexing and a small network.
 
 Every word has a fixed sparse random vector. A word's meaning vector is the sum
-of its neighbours' random vectors over the whole corpus. A text is the mean of
-its words' vectors, which a two-layer network turns into a probability.
+of its neighbours' random vectors over the whole corpus. A text is the mean of its
+words' vectors and of the products of neighbouring ones, which tell repeated
+words from running text. A two-layer network turns them into a probability.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,24 +31,20 @@ KEEP_SCORE = 0.3
 #: Labelled texts that the network learns from, at most.
 TRAINING_ROWS = 20_000
 CACHE_WORDS = 300_000
+TOKENS = re.compile(r"\w+|[^\w\s]+")
 
 
 class WordNumbers(dict):
-    """Number words by a hash, remembering those seen before.
-
-    A word with marks attached counts as its marks, so that text broken up by
-    symbols looks alike whatever its words.
-    """
+    """Number words and runs of marks by a hash, remembering those seen before."""
 
     def __missing__(self, word: str) -> int:
-        marks = "" if word.isalnum() else "".join([c for c in word if not c.isalnum()])
-        number = zlib.crc32((marks or word.lower()).encode()) % WORDS
+        number = zlib.crc32(word.lower().encode()) % WORDS
         if len(self) < CACHE_WORDS:
             self[word] = number
         return number
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, (text or "").split())), np.int64)
+        return np.array(list(map(self.__getitem__, TOKENS.findall(text or ""))), np.int64)
 
 
 #: Kept by each worker between tasks.
@@ -70,16 +68,19 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(vectors: np.ndarray, texts: pd.Series) -> np.ndarray:
-    """The mean word vector of each text, and the share of words that repeat the one before.
+    """The mean word vector of each text, and the mean product of neighbouring word vectors.
 
     A text without words has zeros.
     """
-    pooled = np.zeros((len(texts), DIMS + 1))
+    pooled = np.zeros((len(texts), 2 * DIMS))
     for i, text in enumerate(texts):
-        if len(words := NUMBERS.of(text)):
-            total = np.bincount(words, minlength=WORDS) @ vectors if len(words) > WORDS else vectors[words].sum(axis=0)
-            pooled[i, :DIMS] = total / len(words)
-            pooled[i, DIMS] = (words[1:] == words[:-1]).sum() / len(words)
+        words = NUMBERS.of(text)
+        for start in range(0, len(words), WORDS):
+            # One word more than is summed, so that no pair is lost between parts.
+            part = vectors[words[start : start + WORDS + 1]]
+            pooled[i, :DIMS] += part[:WORDS].sum(axis=0)
+            pooled[i, DIMS:] += np.einsum("ij,ij->j", part[1:], part[:-1])
+        pooled[i] /= max(1, len(words))
     return pooled
 
 
