@@ -123,9 +123,9 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def similar_groups(texts: list[tuple[np.ndarray, np.ndarray]], least: float) -> np.ndarray:
     """Number the groups of texts that links of a similarity of at least ``least`` hold together.
 
-    A link is a Jaccard similarity of the weighted or of the plain shingles. A
-    text is only compared with those that no group has taken yet: links within
-    a group change nothing, so large groups cost little more than small ones.
+    A link is a weighted Jaccard similarity. A text is only compared with those
+    that no group has taken yet: links within a group change nothing, so large
+    groups cost little more than small ones.
     """
     lengths = np.array([len(h) for h, _ in texts])
     hashes, weights = (np.concatenate(x) for x in zip(*texts))
@@ -147,11 +147,8 @@ def similar_groups(texts: list[tuple[np.ndarray, np.ndarray]], least: float) ->
             edges = np.concatenate([[0], np.cumsum(lengths[free])[:-1]])
             theirs = own[hashes[places]]
             shared = np.add.reduceat(np.minimum(theirs, weights[places]), edges)
-            common = np.add.reduceat((theirs > 0).astype(np.int64), edges)
             own[hashes[mine]] = 0
-            alike = (shared >= least * (totals[at] + totals[free] - shared)) | (
-                common >= least * (lengths[at] + lengths[free] - common)
-            )
+            alike = shared >= least * (totals[at] + totals[free] - shared)
             groups[free[alike]] = seed
             waiting += free[alike].tolist()
             free = free[~alike]
@@ -205,7 +202,7 @@ def similar_links(members: DataFrame, texts: DataFrame, least: float = SIMILARIT
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Group documents (``doc_id``, ``text``) whose five-word shingles are similar.
+    """Group documents (``doc_id``, ``text``) by the weighted Jaccard similarity of their five-word shingles.
 
     Returns doc_id, class_id (the smallest id of the group) and kept, one row per
     row of ``docs``. Groups are held together by links, so two members may be

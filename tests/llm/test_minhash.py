@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,10 +26,21 @@ def edited(pick, base, changes):
 
 
 def plain_groups(texts):
-    """Components of all pairs whose sets of five-word runs have a Jaccard similarity of 0.8."""
-    runs = {i: {tuple(t.lower().split()[k : k + 5]) for k in range(max(1, len(t.split()) - 4))} if t.split() else set() for i, t in texts}
-    alike = lambda a, b: a and b and len(a & b) >= 0.8 * len(a | b)
-    return components(runs, [(i, j) for i in runs for j in runs if i < j and alike(runs[i], runs[j])])
+    """Components of all pairs with a weighted Jaccard similarity of 0.8, each pair compared run by run."""
+    runs = {}
+    for i, text in texts:
+        words = text.lower().split()
+        runs[i] = Counter(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4)) if words)
+    held = Counter(run for counts in runs.values() for run in counts)
+    weight = lambda run: 0.75 + 0.25 * math.log(len(texts) / held[run]) / math.log(len(texts))
+    weights = {i: {run: (1 + math.log(n)) * weight(run) for run, n in counts.items()} for i, counts in runs.items()}
+    totals = {i: sum(x.values()) for i, x in weights.items()}
+
+    def alike(i, j):
+        shared = sum(min(weights[i][run], weights[j][run]) for run in weights[i].keys() & weights[j].keys())
+        return shared > 0 and shared >= 0.8 * (totals[i] + totals[j] - shared)
+
+    return components(runs, [(i, j) for i in runs for j in runs if i < j and alike(i, j)])
 
 
 def corpus():
