@@ -1,6 +1,6 @@
 """Stored reports kept right when rows arrive late, replace others or must go.
 
-All three jobs here do the same: they find the hours whose rows changed,
+Most jobs here do the same: they find the hours whose rows changed,
 compute the windows that cover those hours from the stored rows, compare them with
 the stored reports, and replace the hours and windows that differ. The
 changed report rows come back as a list of upserts and deletes.
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pagepulse.functions.time import REPORT_HOURS, report_window_start, utc_instant
 from pagepulse.operators.resolve import latest_by_key
 from pagepulse.operators.rolling import window_hours
-from pagepulse.plans.compaction import merge_new_batches, read_compacted, with_event_date
-from pagepulse.plans.report_store import BOT, HOURLY, KEYS, TOP, ReportStore, long_form, report_rows, window_reports
+from pagepulse.plans.compaction import compact_page_creates, merge_new_batches, read_compacted, with_event_date
+from pagepulse.plans.report_store import BOT, HOURLY, KEYS, TOP, ReportStore, long_form, report_rows, store_windows, window_reports
 from pagepulse.schemas import PAGE_CREATES_COLUMNS, PAGE_CREATES_SCHEMA
-from pagepulse.sources.storage import kept_for_run, modified_at, read_stored, touch
+from pagepulse.sources.storage import kept_for_run, modified_at, path_exists, read_stored, touch
+from pagepulse.streaming.ingest import ARRIVAL_ORDER
 
 REPORT_IDENTITY = ("report", "time_start", "time_end", "domain", "user_id", "user_name")
 
@@ -111,6 +112,39 @@ def load_arrivals(
     return recompute_hours(store, read_compacted(store.spark, table), touched_hours(arrivals), path, first, last)
 
 
+def report_arrivals(store: ReportStore, log: DataFrame, table: str, progress: str) -> None:
+    """Bring the compacted table and the stored reports up to date with what the ingest stored since the last call.
+
+    ``log`` is the ingest's append log. Of messages with one store key the last
+    in the topic counts. The dates with new rows are resolved anew from the log,
+    and the windows over the hours with new rows are computed anew from those
+    dates and the ones beside them; nothing else is read or written. The last
+    micro-batch done is noted under ``progress`` at the end, so a call that
+    stopped is simply made again. Without new rows nothing happens.
+    """
+    spark = store.spark
+    done = read_stored(spark, progress, "ingest_batch BIGINT").agg(F.coalesce(F.max("ingest_batch"), F.lit(-1))).first()[0]
+    new = log.where(F.col("ingest_batch") > done)
+    # One row per day with new rows.
+    days = new.groupBy("event_date").agg(F.max("ingest_batch").alias("last")).collect()
+    if not days:
+        if not path_exists(spark, table):
+            # Lookups then find a table without rows.
+            spark.createDataFrame([], PAGE_CREATES_SCHEMA).write.parquet(table)
+        return
+    dates = {r.event_date for r in days}
+    pages = compact_page_creates(log.where(F.col("event_date").isin(sorted(dates))), table, order=ARRIVAL_ORDER)
+    # A window reaches less than a day beyond the hours that changed.
+    near = sorted({day + timedelta(days=i) for day in dates for i in (-1, 0, 1)})
+    first = F.col("event_hour") - F.make_dt_interval(hours=F.lit(REPORT_HOURS - 1))
+    starts = new.select("event_hour").distinct().select(
+        F.explode(F.sequence(first, F.col("event_hour"), F.expr("INTERVAL 1 HOUR"))).alias("time_start")
+    )
+    store_windows(store, pages.where(F.col("event_date").isin(near)), starts)
+    last = F.lit(max(r.last for r in days)).cast("bigint")
+    spark.range(1).select(last.alias("ingest_batch")).write.mode("append").parquet(progress)
+
+
 def correct_reports(
     store: ReportStore, resolved: DataFrame, runs: DataFrame, path: str, hours: int = REPORT_HOURS, log: DataFrame | None = None
 ) -> DataFrame:
