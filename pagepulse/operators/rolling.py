@@ -63,6 +63,43 @@ def windowed_bot_stats(resolved: DataFrame, starts: DataFrame, hours: int = REPO
     )
 
 
+def window_totals(counts: DataFrame, group: list[str], hours: int = REPORT_HOURS) -> DataFrame:
+    """Hourly counts ``n`` per ``group`` added up for every window that holds any: ``(*group, time_start, page_count)``.
+
+    The counts are shuffled once by ``group``, not once per window.
+    """
+    by_hour = Window.partitionBy(*group).orderBy("second")
+    totals, windows = {}, []
+    for back in range(hours):
+        totals[f"total_{back}"] = F.sum("n").over(by_hour.rangeBetween(-3600 * back, 3600 * (hours - 1 - back)))
+        start = F.col("second") - 3600 * back
+        # The first hour that a group has in a window speaks for the window.
+        first = F.col("before").isNull() | (F.col("before") < start)
+        entry = F.struct(F.timestamp_seconds(start).alias("time_start"), F.col(f"total_{back}").alias("page_count"))
+        windows.append(F.when(first, entry))
+    seconds = counts.select(*group, "n", F.unix_seconds("event_hour").alias("second"))
+    summed = seconds.withColumns({"before": F.lag("second").over(by_hour), **totals})
+    return summed.select(*group, F.inline(F.array_compact(F.array(*windows))))
+
+
+def leading_totals(counts: DataFrame, group: list[str], starts: DataFrame, k: int, hours: int = REPORT_HOURS) -> DataFrame:
+    """The window totals that can be among a window's ``k`` greatest: ``(time_start, time_end, *group, page_count)``.
+
+    A window's k-th total is at least the k-th count of each of its hours, which
+    follows from how many groups have each count.
+    """
+    downward = Window.partitionBy("event_hour").orderBy(F.desc("n"))
+    sizes = counts.groupBy("event_hour", "n").agg(F.count(F.lit(1)).alias("groups"))
+    reached = sizes.withColumn("place", F.sum("groups").over(downward)).where(F.col("place") >= k)
+    kth = reached.groupBy("event_hour").agg(F.max("n").alias("n"))
+    least = window_hours(starts, hours).join(kth, "event_hour", "left").groupBy("time_start", "time_end").agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("least")
+    )
+    # One row per window, so it is broadcast.
+    totals = window_totals(counts, group, hours).join(F.broadcast(least), "time_start")
+    return totals.where(F.col("page_count") >= F.col("least")).select("time_start", "time_end", *group, "page_count")
+
+
 def windowed_top_users(
     resolved: DataFrame, starts: DataFrame, k: int = TOP_K, hours: int = REPORT_HOURS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.time import REPORT_HOURS
 from pagepulse.functions.unicode_text import composed_lower, is_ascii
-from pagepulse.operators.rolling import window_hours
+from pagepulse.operators.rolling import leading_totals
 from pagepulse.sources.storage import kept_until_exit
 
 TOP_PHRASES = 20
@@ -35,18 +35,10 @@ def hourly_phrases(resolved: DataFrame) -> DataFrame:
 def top_title_phrases(resolved: DataFrame, starts: DataFrame, k: int = TOP_PHRASES, hours: int = REPORT_HOURS) -> DataFrame:
     """The ``k`` phrases that most titles of each window have: ``(time_start, time_end, phrase_rank, phrase, page_count)``.
 
-    A window's k-th phrase is at least as frequent as that of each of its hours. A
-    phrase that gets there has its share in one hour at least, so only
-    phrases frequent in some hour are candidates and have their hours added up.
+    Rows are counted per hour and phrase; the hours of a phrase are added up where they lie.
     """
     counts = kept_until_exit(hourly_phrases(resolved), "hourly-phrases")
-    covered = window_hours(starts, hours)
-    in_hour = Window.partitionBy("event_hour").orderBy(F.desc("n"), "phrase")
-    kth = counts.withColumn("place", F.row_number().over(in_hour)).where(F.col("place") == k)
-    least = covered.join(kth.select("event_hour", "n"), "event_hour", "left").groupBy("time_start").agg(F.coalesce(F.max("n"), F.lit(0)).alias("least"))
-    frequent = counts.join(covered, "event_hour").join(least, "time_start").where(F.col("n") * hours >= F.col("least"))
-    candidates = frequent.select("time_start", "phrase").distinct().join(covered, "time_start")
-    totals = candidates.join(counts, ["event_hour", "phrase"]).groupBy("time_start", "time_end", "phrase").agg(F.sum("n").alias("page_count"))
+    totals = leading_totals(counts, ["phrase"], starts, k, hours)
     in_window = Window.partitionBy("time_start", "time_end").orderBy(F.desc("page_count"), "phrase")
     ranked = totals.withColumn("phrase_rank", F.row_number().over(in_window)).where(F.col("phrase_rank") <= k)
     return ranked.select("time_start", "time_end", "phrase_rank", "phrase", "page_count")

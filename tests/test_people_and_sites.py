@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 
 from pagepulse.functions.time import utc_instant
-from pagepulse.operators import activity, creators, titles
+from pagepulse.operators import activity, creators, rolling, titles
 from pagepulse.operators.graphs import linked_groups
 from pagepulse.operators.rolling import window_starts
 from tests.random_log import START
@@ -101,3 +101,21 @@ def test_phrases_ignore_case_and_unicode_form(spark):
         ranked = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:3]
         expected |= {(start, stop, rank, phrase, n) for rank, (phrase, n) in enumerate(ranked, 1)}
     assert {(utc_instant(r[0]), utc_instant(r[1]), *r[2:]) for r in found.collect()} == expected
+
+
+def test_window_totals_add_up_where_a_group_lies(spark):
+    hours = [(0, 1, None, 5), (3, 1, None, 2), (7, 1, None, 1), (0, 1, "A", 4), (1, 2, "B", 9)]
+    rows = [(START + timedelta(hours=h), user, name, n) for h, user, name, n in hours]
+    counts = spark.createDataFrame(rows, "event_hour timestamp, user_id long, user_name string, n long")
+    found = rolling.leading_totals(counts, ["user_id", "user_name"], window_starts(spark, START, START + timedelta(hours=2)), k=1)
+    first, second, third = (START + timedelta(hours=h) for h in range(3))
+    totals = {(utc_instant(r.time_start), r.user_id, r.user_name, r.page_count) for r in found.collect()}
+    assert totals == {(first, 2, "B", 9), (second, 2, "B", 9), (third, 1, None, 3)}
+
+
+def test_phrase_counts_are_not_shuffled_once_per_window(spark):
+    rows = spark.createDataFrame([(START, "a_b_c")], "event_hour timestamp, title string")
+    found = titles.top_title_phrases(rows, window_starts(spark, START, START), k=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line and "phrase#" in line]
+    assert dealt and all("hashpartitioning(phrase#" in line for line in dealt)
