@@ -8,7 +8,10 @@ changed report rows come back as a list of upserts and deletes.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +31,29 @@ REPORT_IDENTITY = ("report", "time_start", "time_end", "domain", "user_id", "use
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Report rows that are new, gone, or have another count or other titles.
 
-    The identity, ``old_count``, ``new_count`` and the new ``page_titles``; a
-    null count means that the row did not exist, or does no longer.
+    The identity, ``old_count`` and ``new_count``; a null count means that the row
+    did not exist, or does no longer. Titles are compared by their digests, so the lists are not shuffled.
     """
     old, new = ~F.col("recomputed"), F.col("recomputed")
-    both = before.withColumn("recomputed", F.lit(False)).unionByName(after.withColumn("recomputed", F.lit(True)))
-    compared = both.groupBy(*REPORT_IDENTITY).agg(
+    digest = F.sha2(F.to_json("page_titles"), 256).alias("titles")
+    rows = lambda report, recomputed: report.select(*REPORT_IDENTITY, "page_count", digest, F.lit(recomputed).alias("recomputed"))
+    compared = rows(before, False).unionByName(rows(after, True)).groupBy(*REPORT_IDENTITY).agg(
         F.max(F.when(old, F.col("page_count"))).alias("old_count"),
         F.max(F.when(new, F.col("page_count"))).alias("new_count"),
-        F.max(F.when(old, F.col("page_titles"))).alias("old_titles"),
-        F.max(F.when(new, F.col("page_titles"))).alias("page_titles"),
+        F.max(F.when(old, F.col("titles"))).alias("old_titles"),
+        F.max(F.when(new, F.col("titles"))).alias("new_titles"),
     )
-    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_titles").eqNullSafe(F.col("page_titles"))
-    return compared.where(~same).drop("old_titles")
+    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_titles").eqNullSafe(F.col("new_titles"))
+    return compared.where(~same).drop("old_titles", "new_titles")
+
+
+def with_titles(changes: DataFrame, path: str) -> DataFrame:
+    """Adds the new ``page_titles`` to the changed report rows that ``recompute_windows`` kept under ``path``."""
+    recomputed = changes.sparkSession.read.parquet(f"{path}/recomputed").where(F.col("report") == TOP)
+    key = ["time_start", "time_end", "user_id", "user_name"]
+    same = reduce(and_, [F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("report", *key)])
+    joined = changes.alias("c").join(recomputed.select("report", *key, "page_titles").alias("t"), same, "left")
+    return joined.select("c.*", "t.page_titles")
 
 
 def _apply(store: ReportStore, path: str) -> DataFrame:
@@ -85,18 +98,20 @@ def touched_hours(rows: DataFrame) -> list[datetime]:
 
 
 def recompute_hours(
-    store: ReportStore, table: DataFrame, hours: list[datetime], path: str, first: str | datetime, last: str | datetime
+    store: ReportStore, table: DataFrame, hours: list[datetime], path: str, first: str | datetime, last: str | datetime, stored: bool = True
 ) -> DataFrame:
     """``recompute_windows`` for the windows from ``first`` to ``last`` that cover any of some ``hours``.
 
     Of ``table``, resolved rows with their ``event_date``, only the dates of those windows are read.
+    If it is not ``stored`` but still to be resolved, this is done once.
     """
     step = [timedelta(hours=i) for i in range(REPORT_HOURS)]
     starts = sorted({hour - x for hour in hours for x in step if utc_instant(first) <= hour - x <= utc_instant(last)})
     covered = sorted({start + x for start in starts for x in step})
     rows = table.where(F.col("event_date").isin(sorted({x.date() for x in covered})) & F.col("event_hour").isin(covered))
     times = F.array(*map(F.lit, starts)).cast("array<timestamp>")
-    return recompute_windows(store, rows, store.spark.range(1).select(F.explode(times).alias("time_start")), path)
+    with nullcontext(rows) if stored else kept_for_run(rows, "resolved") as rows:
+        return recompute_windows(store, rows, store.spark.range(1).select(F.explode(times).alias("time_start")), path)
 
 
 def load_arrivals(
@@ -105,11 +120,12 @@ def load_arrivals(
     """Merge newly arrived rows into the compacted table and bring the stored reports up to date.
 
     Only the dates that the arrivals touch are rewritten, and only the windows
-    that cover their hours, from ``first`` to ``last``, are computed. Returns the changed report rows, which
-    are kept under ``path``. Loading the same rows again changes nothing.
+    that cover their hours, from ``first`` to ``last``, are computed. Returns the changed report rows with their
+    new titles, from what is kept under ``path``. Loading the same rows again changes nothing.
     """
     merge_new_batches(store.spark, table, arrivals)
-    return recompute_hours(store, read_compacted(store.spark, table), touched_hours(arrivals), path, first, last)
+    changes = recompute_hours(store, read_compacted(store.spark, table), touched_hours(arrivals), path, first, last)
+    return with_titles(changes, path)
 
 
 def report_arrivals(store: ReportStore, log: DataFrame, table: str, progress: str) -> None:
@@ -172,13 +188,12 @@ LOG_SCHEMA = f"{PAGE_CREATES_SCHEMA}, event_date DATE"
 
 
 def _write_log(rows: DataFrame, path: str) -> None:
-    laid_out = rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    laid_out.partitionBy("event_date").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
 
 
 def store_log(log: DataFrame, path: str) -> None:
     """Store the append log by date, with all versions of its rows."""
-    _write_log(with_event_date(log.select(*PAGE_CREATES_COLUMNS)), path)
+    _write_log(with_event_date(log.select(*PAGE_CREATES_COLUMNS)).hint("rebalance", "event_date"), path)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -204,11 +219,13 @@ def erase_creator(
     with kept_for_run(accounts, "erased-accounts") as erased:
         hours = touched_hours(log.join(erased.alias("a"), same, "left_semi"))
         others = log.join(erased.alias("a"), same, "left_anti")
-        changes = recompute_hours(store, latest_by_key(others), hours, path, first, last)
+        resolved = latest_by_key(others, columns=("event_date", "domain", "is_bot", "user_id", "user_name", "title"))
+        changes = recompute_hours(store, resolved, hours, path, first, last, stored=False)
         if hours:
             dates = sorted({x.date() for x in hours})
             empty = [F.lit(None).cast(log.schema[c].dataType).alias(c) for c in PAGE_CREATES_COLUMNS]
             marks = spark.range(1).select(*empty, F.explode(F.array(*map(F.lit, dates))).alias("event_date"))
+            # The stored files hold one date each, so their rows are written as they are read, without a shuffle.
             _write_log(others.where(F.col("event_date").isin(dates)).unionByName(marks), log_path)
     return changes
 

@@ -129,8 +129,7 @@ def correct_stale_reports(spark: SparkSession, folder: str, store_path: str | No
     log, runs = page_log(spark, folder), table(spark, folder, "refresh_runs")
     report_store.replay_runs(store, log, runs)
     resolved = resolved_pages(spark, folder, REPORT_COLUMNS)
-    changes = report_changes.correct_reports(store, resolved, runs, work_dir(spark, "report-changes"), log=log)
-    return changes.drop("page_titles")
+    return report_changes.correct_reports(store, resolved, runs, work_dir(spark, "report-changes"), log=log)
 
 
 def incremental_reports(
@@ -148,7 +147,8 @@ def incremental_reports(
         path = f"{base}/loads/{day}"
         changes = report_changes.load_arrivals(store, f"{base}/page_creates.parquet", arrivals, path, first_start, last_start)
         runs.append(changes.select(F.lit(day).alias("load_date"), *INCREMENTAL_COLUMNS))
-    empty = report_changes.report_changes(store.long_table(), store.long_table()).limit(0)
+    stored = store.long_table()
+    empty = report_changes.report_changes(stored, stored).withColumn("page_titles", F.lit(None).cast("array<string>")).limit(0)
     return reduce(DataFrame.unionByName, runs, empty.select(F.lit(None).cast("date").alias("load_date"), *INCREMENTAL_COLUMNS))
 
 
@@ -165,10 +165,9 @@ def erase_creator(
     store = ReportStore(spark, f"{base}/reports")
     report_changes.store_log(page_log(spark, folder), f"{base}/log")
     report_store.refresh_windows(
-        store, resolve.latest_by_key(report_changes.read_log(spark, f"{base}/log")), rolling.window_starts(spark, first_start, last_start)
+        store, resolve.latest_by_key(report_changes.read_log(spark, f"{base}/log"), columns=REPORT_COLUMNS), rolling.window_starts(spark, first_start, last_start)
     )
-    changes = report_changes.erase_creator(store, f"{base}/log", user_name, f"{base}/changes", first_start, last_start)
-    return changes.drop("page_titles")
+    return report_changes.erase_creator(store, f"{base}/log", user_name, f"{base}/changes", first_start, last_start)
 
 
 def backfill_reports(

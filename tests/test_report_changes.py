@@ -93,3 +93,11 @@ def test_a_correction_that_stopped_is_finished_with_its_list(spark, scratch, mon
     changes = apply_changes({}, load())
     assert rows_of(store.long_table()) == recomputed(spark, log, f"{scratch}/full")
     assert len(changes) == store.long_table().count()
+
+
+def test_changed_titles_are_found_by_digest(spark):
+    schema = "report string, time_start timestamp, time_end timestamp, domain string, user_id long, user_name string, page_count long, page_titles array<string>"
+    table = lambda *rows: spark.createDataFrame([("top_users", None, None, None, user, None, n, titles) for user, n, titles in rows], schema)
+    found = report_changes.report_changes(table((1, 2, ["a", "b"]), (2, 1, ["c"]), (3, 1, [])), table((1, 2, ["a", "c"]), (2, 1, ["c"]), (3, 1, [""])))
+    assert found.columns == [*report_changes.REPORT_IDENTITY, "old_count", "new_count"]
+    assert sorted((r.user_id, r.old_count, r.new_count) for r in found.collect()) == [(1, 2, 2), (3, 1, 1)]
