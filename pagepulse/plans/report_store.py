@@ -34,7 +34,7 @@ from pagepulse.operators import reports
 from pagepulse.operators.resolve import latest_by_key
 from pagepulse.operators.rolling import window_hours, window_starts, windowed_bot_stats, windowed_top_users
 from pagepulse.schemas import REPORT_LONG_SCHEMA, STORE_KEY
-from pagepulse.sources.storage import FORMAT, kept_for_run, lossless, path_exists, read_stored
+from pagepulse.sources.storage import FORMAT, kept_for_run, kept_until_exit, lossless, path_exists, read_stored
 
 STORE_KEY_COLUMNS = list(STORE_KEY)
 
@@ -364,7 +364,9 @@ def _segment_top_users(segments: DataFrame, window_cuts: DataFrame, k: int) -> D
     """Top ``k`` creators per window from segments; titles only for the winners' segments."""
     counts = _windowed_sum(segments, window_cuts, ["user_id", "user_name"]).withColumnRenamed("n", "page_count")
     w = Window.partitionBy("time_start", "time_end").orderBy(*reports.rank_order())
-    winners = counts.withColumn("user_rank", F.row_number().over(w)).where(F.col("user_rank") <= k)
+    ranked = counts.withColumn("user_rank", F.row_number().over(w)).where(F.col("user_rank") <= k)
+    # Read twice below; as a stored table they are ranked once, and broadcast unless they are many.
+    winners = kept_until_exit(ranked, "window-winners")
     # At most k winners per window, each over the window's hours.
     winner_cuts = winners.select("time_start", "time_end", "user_id", "user_name").join(window_cuts, ["time_start", "time_end"])
     titled = (

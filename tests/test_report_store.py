@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tests.reference import multiset
 
 from pagepulse.operators.resolve import latest_by_key
+from pagepulse.plans import report_store
 from pagepulse.plans.report_store import ReportStore, refresh_reports
 from tests import edge_feed
 
@@ -70,3 +73,15 @@ def test_window_across_midnight_reads_both_days(spark, scratch):
     )
     top = store.top_for(as_of)
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_users(resolved, as_of).collect()]
+
+
+def test_creators_of_replayed_windows_are_ranked_once(spark):
+    nine, ten = datetime(2026, 3, 2, 9), datetime(2026, 3, 2, 10)
+    rows = [(nine, 1, 2, 7, "A", "x", nine, 1), (nine, 1, 2, 7, "A", None, nine, 2), (nine, 1, 2, 8, None, None, nine, 3)]
+    segments = spark.createDataFrame(
+        rows, "event_hour timestamp, from_index int, to_index int, user_id long, user_name string, title string, created_at timestamp, page_id long"
+    )
+    cuts = spark.createDataFrame([(nine, ten, nine, 1)], "time_start timestamp, time_end timestamp, event_hour timestamp, cut_index int")
+    top = report_store._segment_top_users(segments, cuts, 2)
+    assert "row_number" not in top._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.user_rank, r.user_id, r.page_count, r.page_titles) for r in top.collect()) == [(1, 7, 2, ["x"]), (2, 8, 1, [])]
