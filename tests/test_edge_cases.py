@@ -131,6 +131,14 @@ def test_batch_active_users_equal_one_lookup_per_range(spark, log, resolved):
         assert got.get(key, set()) == want, (s, e)
 
 
+def test_batch_active_users_are_not_shuffled(spark, sf001):
+    """The answers are ranges times users, so only the rows that they come from are shuffled."""
+    from pagepulse.plans.lookups import answer_active_users_requests
+
+    plan = answer_active_users_requests(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan.split("Exchange")[0]
+
+
 def test_key_collisions(log):
     from pagepulse.operators.resolve import key_collisions
 
