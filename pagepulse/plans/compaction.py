@@ -9,31 +9,40 @@ are merged in by key, rewriting only the dates they touch.
 Files are laid out with a ``rebalance`` on ``event_date``: adaptive execution
 splits large dates and merges small ones into partitions of the advisory size,
 so each task writes one date and files neither multiply with tasks times dates
-nor grow with a busy day. Rows are sorted by time within each file, so
+nor grow with a busy day. A merge lays out only the rows it resolves; a date's other rows are written
+from the files they lie in. Rows are sorted by time within each file, so
 row-group statistics on ``created_at`` serve time-range scans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators.resolve import WRITE_ORDER, latest_by_key
-from pagepulse.schemas import PAGE_CREATES_COLUMNS, PAGE_CREATES_SCHEMA
-from pagepulse.sources.storage import read_stored
+from pagepulse.schemas import PAGE_CREATES_COLUMNS, PAGE_CREATES_SCHEMA, STORE_KEY
+from pagepulse.sources.storage import kept_for_run, read_stored
 
 
 def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date("created_at"))
 
 
-def write_by_date(rows: DataFrame, path: str) -> None:
-    """Replace the date partitions present in ``rows`` (dynamic partition overwrite)."""
-    laid_out = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "created_at", "page_id")
+def write_by_date(rows: DataFrame, path: str, placed: DataFrame | None = None) -> None:
+    """Replace the date partitions present in ``rows`` (dynamic partition overwrite).
+
+    ``placed`` rows come from files that hold one date each, and are written as they are read, without a shuffle.
+    """
+    laid_out = rows.hint("rebalance", "event_date")
+    if placed is not None:
+        laid_out = placed.unionByName(laid_out)
     (
-        laid_out.write.mode("overwrite")
+        laid_out.sortWithinPartitions("event_date", "created_at", "page_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
@@ -64,6 +73,9 @@ def merge_new_batches(spark: SparkSession, path: str, new_rows: DataFrame) -> Da
     in at job commit, so the job may read the dates it replaces, and a task
     retried after a lost executor still reads the old files. Merging the same
     rows again changes nothing, since resolution keeps one of equal rows.
+
+    Only stored rows whose key is among the new rows are resolved again. The others stay
+    where they lie, as long as the new keys of dates already stored are few enough to be broadcast.
     """
     new_rows = with_event_date(new_rows.select(*PAGE_CREATES_COLUMNS))
     # The touched dates are at most the days the new batches span.
@@ -71,8 +83,13 @@ def merge_new_batches(spark: SparkSession, path: str, new_rows: DataFrame) -> Da
     if not dates:
         return read_compacted(spark, path)
     stored = read_compacted(spark, path).where(F.col("event_date").isin(dates))
-    merged = latest_by_key(stored.unionByName(new_rows)).select(*PAGE_CREATES_COLUMNS, "event_date")
-    write_by_date(merged, path)
+    held = [r["event_date"] for r in stored.select("event_date").distinct().collect()]
+    late = new_rows.where(F.col("event_date").isin(held)).select(*STORE_KEY)
+    # As a stored table the keys have a known size, on which the kind of join depends.
+    with kept_for_run(late, "arrived-keys") as arrived:
+        same = reduce(and_, [stored[key].eqNullSafe(arrived[key]) for key in STORE_KEY])
+        merged = latest_by_key(stored.join(arrived, same, "left_semi").unionByName(new_rows))
+        write_by_date(merged.select(*PAGE_CREATES_COLUMNS, "event_date"), path, stored.join(arrived, same, "left_anti"))
     return read_compacted(spark, path)
 
 
