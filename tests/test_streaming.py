@@ -39,6 +39,30 @@ def test_stream_ingest_takes_bounded_micro_batches_in_arrival_order(spark, data_
     assert batches == sorted(batches) and len(set(batches)) > 1
 
 
+def test_stream_ingest_reads_stretches_of_the_topic_at_once(spark, data_dir, scratch, monkeypatch):
+    import threading
+
+    from pagepulse.streaming.ingest import IngestSink
+
+    pair, write_batch = threading.Barrier(2), IngestSink.write_batch
+
+    def write_beside_another(self, batch, batch_id):
+        if batch_id == 0:  # a stream's first micro-batch waits for that of another stream
+            pair.wait(timeout=60)
+        write_batch(self, batch, batch_id)
+
+    monkeypatch.setattr(IngestSink, "write_batch", write_beside_another)
+    folder = f"{data_dir}/sf0.001"
+    stored = streams.stream_ingest(spark, folder, run_dir=scratch, max_per_batch=40)
+    parsed = ingest.parse_events(spark, folder).where(F.col("page_id").isNotNull() & F.col("created_at").isNotNull())
+    assert stored.count() == parsed.count()
+
+
+def test_stream_ingest_of_an_empty_topic_is_an_empty_table(spark, data_dir, scratch):
+    spark.read.parquet(f"{data_dir}/sf0.001/topic_messages.parquet").limit(0).write.parquet(f"{scratch}/topic_messages.parquet")
+    assert streams.stream_ingest(spark, scratch, run_dir=f"{scratch}/run").isEmpty()
+
+
 def test_stream_feed_decode_equals_batch(spark, sf001, scratch):
     streamed = streams.stream_feed_decode(spark, sf001, run_dir=scratch)
     batch = ingest.feed_decode(spark, sf001)
